@@ -100,7 +100,7 @@ def _devanagari_fold(ch: str) -> str:
             part = name[len(prefix):]
             if prefix.endswith("SIGN ") or part in DEVANAGARI_VOWELS or part.startswith(("VOCALIC", "CANDRA", "SHORT")):
                 return _vowel(part)
-            spelled = part.replace(" ", "").lower()
+            spelled = part.split()[-1].lower()
             return spelled[:-1] if spelled.endswith("a") and len(spelled) > 1 else spelled
     if name.startswith("DEVANAGARI SIGN "):
         return DEVANAGARI_SIGNS.get(name[len("DEVANAGARI SIGN "):], "")
@@ -138,14 +138,18 @@ def fold_table() -> dict[str, str]:
 
 @functools.cache
 def split_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """The fold table as (one-to-one sources, their targets, expansions)."""
+    """The fold table as (translate sources, translate targets, expansions).
+
+    One-to-one folds and deletions go to ``translate``; characters folding
+    to several letters ("ß" -> "ss") are listed as expansions.
+    """
     singles_from, singles_to, deletions, expansions = [], [], [], []
     for ch, out in sorted(fold_table().items()):
-        if len(out) == 1:
+        if out == "":
+            deletions.append(ch)
+        elif len(out) == 1:
             singles_from.append(ch)
             singles_to.append(out)
-        elif out == "":
-            deletions.append(ch)
         else:
             expansions.append((ch, out))
     # translate() deletes source characters beyond the end of the target string.

@@ -37,9 +37,6 @@ SYMBOLS = ".,;/0123456789!?¿%@|~'#+:()-"
 # A word token: two or more letters, digits or underscores.
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 
-# The Devanagari block.
-DEVANAGARI_BLOCK = r"[\x{900}-\x{97F}]"
-
 # Any character outside ASCII.
 NON_ASCII = r"[^\x00-\x7F]"
 
@@ -61,29 +58,23 @@ def contains_any(c: Column, chars: str) -> Column:
     return F.length(F.translate(c, chars, "")) < F.length(c)
 
 
-def _replace_all(c: Column, pairs) -> Column:
-    for ch, repl in pairs:
-        c = F.replace(c, F.lit(ch), F.lit(repl))
-    return c
-
-
 def fold_to_ascii(c: Column) -> Column:
     """Transliterate Latin (and Devanagari) text to ASCII; ASCII input is returned as is.
 
-    One ``translate`` handles single-character folds and deletions.  The
-    ``replace`` chains for expansions (``ß`` -> ``ss``, Devanagari letters)
-    only run on values holding such a character, and anything still outside
-    ASCII is removed.  ASCII values skip all of it through an ``rlike`` guard.
+    Values holding a character that folds to several letters ("ß" -> "ss")
+    are rewritten character by character through a map literal; one
+    ``translate`` then maps every other folded character to its letter or
+    deletes it, and anything still outside ASCII is removed.  ASCII values
+    skip all of it through an ``rlike`` guard.  The expression stays small,
+    so the stage keeps whole-stage code generation.
     """
     sources, targets, expansions = split_table()
-    out = F.translate(c, sources, targets)
-    groups = {}
-    for ch, repl in expansions:
-        groups.setdefault(0x0900 <= ord(ch) <= 0x097F, []).append((ch, repl))
-    for devanagari, pairs in groups.items():
-        guard = c.rlike(DEVANAGARI_BLOCK) if devanagari else contains_any(c, "".join(ch for ch, _ in pairs))
-        out = F.when(guard, _replace_all(out, pairs)).otherwise(out)
-    out = F.regexp_replace(out, NON_ASCII, "")
+    table = F.create_map(*[F.lit(x) for pair in expansions for x in pair])
+    chars = F.split(c, "")
+    expanded = F.array_join(F.transform(chars, lambda ch: F.coalesce(F.element_at(table, ch), ch)), "")
+    every = "".join(ch for ch, _ in expansions)
+    out = F.when(contains_any(c, every), expanded).otherwise(c)
+    out = F.regexp_replace(F.translate(out, sources, targets), NON_ASCII, "")
     return F.when(c.rlike(NON_ASCII), out).otherwise(c)
 
 

@@ -24,15 +24,14 @@ def tokenize(df: DataFrame, fields=TEXT_FIELDS, key: str = "row_id") -> DataFram
     return df.select(key, F.inline(per_field))
 
 
+def _field_terms(field: str):
+    counts = F.coalesce(T.term_counts(T.tokens(F.col(field))), F.array().cast("array<struct<term:string,n:bigint>>"))
+    return F.transform(counts, lambda s: F.struct(F.lit(field).alias("field"), s["term"].alias("term"), s["n"].alias("n")))
+
+
 def with_terms(df: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
     """Add ``terms`` (array of field, term, n) and ``norm2`` (sum of squared counts) to each row."""
-    per_field = [
-        F.transform(
-            F.coalesce(T.term_counts(T.tokens(F.col(f))), F.array().cast("array<struct<term:string,n:bigint>>")),
-            lambda s, f=f: F.struct(F.lit(f).alias("field"), s["term"].alias("term"), s["n"].alias("n")),
-        )
-        for f in fields
-    ]
+    per_field = [_field_terms(f) for f in fields]
     terms = F.flatten(F.array(*per_field)) if len(per_field) > 1 else per_field[0]
     out = df.withColumn("terms", terms)
     norm2 = F.aggregate("terms", F.lit(0).cast("bigint"), lambda acc, s: acc + s["n"] * s["n"])

@@ -11,11 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from tracklang.functions import text as T
-from tracklang.operators import bayes, corpus as C, features, metrics, neighbors, profiling, ranking
+from tracklang.operators import approx, bayes, corpus as C, features, metrics, profiling, ranking
+from tracklang.operators.submissions import (
+    SUBMISSION_COLUMNS,
+    current_submissions as current_rows,
+    distinct_submissions,
+    late_submissions as late,
+    latest_reviews,
+    normalize_declared_language as normalize_declared,
+)
 from tracklang.plans import experiments as X
+from tracklang.plans import ingest, model_store, scoring, tables
 from tracklang.session import scratch_path
-from tracklang.sources.tables import read_corpus, read_source, tag_language, union_sources
+from tracklang.sources.tables import read_corpus, read_source, read_table, tag_language, union_sources
+from tracklang.sources.uploads import validation_report
 from tracklang.settings import SOURCE_FIELDS, SOURCES, TEXT_FIELDS
 
 
@@ -222,3 +234,173 @@ def nb_train_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.compare_models(_split(spark, data_dir))
+
+
+# --- profiles ---------------------------------------------------------------------
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.row_counts(_corpus(spark, data_dir))
+
+
+def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_text(_corpus(spark, data_dir))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_rows(_corpus(spark, data_dir), (*SOURCE_FIELDS, "language")).select(
+        "n_rows", "n_distinct", "n_duplicates"
+    )
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_counts(_corpus(spark, data_dir), ("row_id", *SOURCE_FIELDS, "language"))
+
+
+def value_counts(spark: SparkSession, data_dir: str, column: str = "song_name") -> DataFrame:
+    return profiling.value_counts(_corpus(spark, data_dir), column)
+
+
+def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    tagged = union_sources(*[read_source(spark, data_dir, t).withColumn("source", F.lit(t)) for t, _ in SOURCES])
+    return profiling.profile_sources(tagged)
+
+
+def duplicate_tracks_across_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_tracks_across_languages(C.dedup_rows(_corpus(spark, data_dir)))
+
+
+# --- approximations -----------------------------------------------------------------
+
+
+def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_terms(features.term_counts(C.clean_corpus(_corpus(spark, data_dir)), SOURCE_FIELDS))
+
+
+def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    top = approx.frequent_values(_corpus(spark, data_dir), "song_name", share=0.001)
+    return top.select(F.col("value").alias("song_name"), F.col("n").alias("approx_n"))
+
+
+# --- language model and submissions -----------------------------------------------------
+
+
+def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "track_submissions")
+
+
+def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "language_aliases")
+
+
+def train_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the whole cleaned corpus, save the model (new version) and return its term table."""
+    model = scoring.train_language_model(_corpus(spark, data_dir))
+    path = tables.table_path(spark, "language_model", data_dir)
+    version = model_store.save_model(model, path)
+    return scoring.model_table(model_store.load_model(spark, path, version))
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> bayes.NaiveBayesModel:
+    """The newest saved language model for this input folder, trained and saved first if there is none."""
+    path = tables.table_path(spark, "language_model", data_dir)
+    if model_store.latest_version(spark, path) is None:
+        model_store.save_model(scoring.train_language_model(_corpus(spark, data_dir)), path)
+    return model_store.load_model(spark, path)
+
+
+def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = scoring.train_language_model(_corpus(spark, data_dir))
+    subs = distinct_submissions(_submissions(spark, data_dir)).select("submission_id", *SOURCE_FIELDS)
+    return scoring.predict_language(model, subs, "submission_id").select("submission_id", "predicted_language", "score_margin")
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict with the trained model, save it, load it in a new session and predict again."""
+    model = scoring.train_language_model(_corpus(spark, data_dir))
+    path = tables.table_path(spark, "roundtrip_model", data_dir) + "-" + uuid.uuid4().hex[:8]
+    model_store.save_model(model, path)
+    other = spark.newSession()
+    reloaded = model_store.load_model(other, path)
+    subs = distinct_submissions(_submissions(spark, data_dir)).select("submission_id", *SOURCE_FIELDS)
+    before = scoring.predict_language(model, subs, "submission_id").select("submission_id", F.col("predicted_language").alias("prediction_before"))
+    subs_other = other.read.parquet(*subs.inputFiles()).transform(distinct_submissions).select("submission_id", *SOURCE_FIELDS)
+    after = scoring.predict_language(reloaded, subs_other, "submission_id").select("submission_id", F.col("predicted_language").alias("prediction_after"))
+    stored = tables.table_path(spark, "roundtrip_after", data_dir) + "-" + uuid.uuid4().hex[:8]
+    after.write.parquet(stored)
+    return before.join(spark.read.parquet(stored), "submission_id", "full")
+
+
+def normalize_declared_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize_declared(_submissions(spark, data_dir), _aliases(spark, data_dir))
+
+
+def current_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all submissions into the persistent current table and return its new version."""
+    path = tables.table_path(spark, "current_submissions", data_dir)
+    return merge_current(spark, _submissions(spark, data_dir), path)
+
+
+def merge_current(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
+    """Upsert ``new_rows`` into the current table at ``path`` (a new version); returns that version."""
+    previous = tables.read_latest(spark, path)
+    rows = new_rows.select(*SUBMISSION_COLUMNS)
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*SUBMISSION_COLUMNS))
+    version = tables.write_version(current_rows(rows), path)
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = current_rows(_submissions(spark, data_dir))
+    return scoring.score_current(saved_model(spark, data_dir), current, _aliases(spark, data_dir))
+
+
+def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the current submissions with the saved model and write the scored table (new version)."""
+    path = tables.table_path(spark, "scored_submissions", data_dir)
+    version = tables.write_version(_scored(spark, data_dir), path)
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def language_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _scored(spark, data_dir)
+    return scored.filter("mismatch").select("release_id", "track_no", "submission_id", "user_id", "declared", "predicted_language")
+
+
+def release_language_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.release_language_vote(_scored(spark, data_dir))
+
+
+def mismatch_rate_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.mismatch_rate_by_user(_scored(spark, data_dir))
+
+
+def mismatch_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    verdicts = latest_reviews(read_table(spark, data_dir, "language_reviews"))
+    subs = distinct_submissions(_submissions(spark, data_dir).join(verdicts.select("submission_id"), "submission_id", "left_semi"))
+    model = saved_model(spark, data_dir)
+    pred = scoring.predict_language(model, subs.select("submission_id", *SOURCE_FIELDS), "submission_id")
+    return scoring.review_agreement(verdicts, pred)
+
+
+def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late(_submissions(spark, data_dir))
+
+
+# --- uploads ---------------------------------------------------------------------------
+
+
+def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse uploads, append new valid records to the landing table and quarantine the rest."""
+    landing = tables.table_path(spark, "landing", data_dir)
+    quarantine = tables.table_path(spark, "quarantine", data_dir)
+    uploads = read_table(spark, data_dir, "metadata_uploads")
+    ingest.ingest_uploads(uploads, _aliases(spark, data_dir), landing, quarantine)
+    # Everything loaded so far, this run and earlier ones, with unknown-language uploads included.
+    valid, _ = ingest.parsed_uploads(uploads, _aliases(spark, data_dir))
+    return valid
+
+
+def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation_report(read_table(spark, data_dir, "metadata_uploads"))
