@@ -1,8 +1,8 @@
 """ASCII folding table, generated by rule from the Unicode character database.
 
 Spark has no transliteration built in, so the table is turned into plain
-column expressions (``translate`` for one-to-one folds and deletions,
-``replace`` for expansions such as ``ß`` -> ``ss``).  The table is built
+column expressions (``translate`` for one-to-one folds and deletions, a
+map lookup for expansions such as ``ß`` -> ``ss``).  The table is built
 once on the driver from ``unicodedata``; it is a few hundred characters
 and does not depend on the data.
 """

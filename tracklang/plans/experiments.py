@@ -67,13 +67,13 @@ def nb_model(split_rows: DataFrame, fields=TEXT_FIELDS, vocabulary: str = "all")
 
 
 def knn_neighbors(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
-    return neighbors.knn_join(featurize(split_rows, fields).rows, k)
+    return neighbors.knn_join(featurize(split_rows, fields).rows, k, fields=fields)
 
 
 def knn_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
     """Test-row predictions of the k-NN vote: row_id, label, votes_1, prediction."""
     rows = featurize(split_rows, fields).rows
-    return neighbors.knn_predict(neighbors.knn_join(rows, k), rows)
+    return neighbors.knn_predict(neighbors.knn_join(rows, k, fields=fields), rows)
 
 
 def predictions(split_rows: DataFrame, model: str, feature_set: str) -> DataFrame:
