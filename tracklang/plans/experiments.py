@@ -76,6 +76,12 @@ def knn_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHB
     return neighbors.knn_predict(neighbors.knn_join(rows, k, fields=fields), rows)
 
 
+def approx_knn_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
+    """Test-row predictions of the approximate k-NN vote."""
+    rows = featurize(split_rows, fields).rows
+    return neighbors.knn_predict(neighbors.approx_knn_join(rows, k), rows)
+
+
 def predictions(split_rows: DataFrame, model: str, feature_set: str) -> DataFrame:
     fields = FEATURE_SETS[feature_set]
     if model == "naive_bayes":

@@ -228,6 +228,11 @@ def knn_title_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.report(_split(spark, data_dir), "knn", "title_only")
 
 
+def approx_knn_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate nearest-neighbour classifier on all fields: classification report on the holdout."""
+    return metrics.classification_report(X.approx_knn_predictions(_split(spark, data_dir), TEXT_FIELDS))
+
+
 def nb_train_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(X.nb_predictions(_split(spark, data_dir), TEXT_FIELDS, vocabulary="train"))
 
@@ -285,6 +290,11 @@ def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- language model and submissions -----------------------------------------------------
 
 
+# Folder of the saved language model; the suffix names the table layout, so models
+# saved in an older layout are never loaded.
+MODEL_DIR = "language_model_v2"
+
+
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "track_submissions")
 
@@ -296,14 +306,14 @@ def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole cleaned corpus, save the model (new version) and return its term table."""
     model = scoring.train_language_model(_corpus(spark, data_dir))
-    path = tables.table_path(spark, "language_model", data_dir)
+    path = tables.table_path(spark, MODEL_DIR, data_dir)
     version = model_store.save_model(model, path)
     return scoring.model_table(model_store.load_model(spark, path, version))
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> bayes.NaiveBayesModel:
     """The newest saved language model for this input folder, trained and saved first if there is none."""
-    path = tables.table_path(spark, "language_model", data_dir)
+    path = tables.table_path(spark, MODEL_DIR, data_dir)
     if model_store.latest_version(spark, path) is None:
         model_store.save_model(scoring.train_language_model(_corpus(spark, data_dir)), path)
     return model_store.load_model(spark, path)
