@@ -97,6 +97,41 @@ def fit_table(model: NaiveBayesModel) -> DataFrame:
     )
 
 
+def _with_scores(model: NaiveBayesModel, df: DataFrame) -> DataFrame:
+    s = model.scalars()
+    total = s["n_rows_0"] + s["n_rows_1"]
+    out = df
+    for c in LABELS:
+        prior = math.log(s[f"n_rows_{c}"] / total) if s[f"n_rows_{c}"] else None
+        denom = math.log(s[f"n_tokens_{c}"] + s["vocab_size"]) if s[f"n_tokens_{c}"] + s["vocab_size"] > 0 else 0.0
+        value = F.lit(prior).cast("double") + F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) - F.coalesce(F.col("_len"), F.lit(0)) * F.lit(denom)
+        out = out.withColumn(f"score_{c}", value)
+    win = F.round("score_1", SCORE_DECIMALS) > F.round("score_0", SCORE_DECIMALS)
+    out = out.withColumn("prediction", F.when(F.coalesce(win, F.lit(False)), 1).otherwise(0).cast("bigint"))
+    return out.drop("_len", "_s0", "_s1")
+
+
+def score_rows(model: NaiveBayesModel, rows: DataFrame, keys) -> DataFrame:
+    """Score rows carrying a ``terms`` array; returns ``keys`` plus score_0, score_1 and prediction.
+
+    Each row's terms are exploded (a token-less row keeps one empty entry),
+    left-joined to the vocabulary on (field, term) and summed back per row
+    in one grouped aggregation keyed by ``keys`` (which must identify the
+    row), so every row is scored without joining the result back to it.
+    """
+    keys = list(keys)
+    exploded = rows.select(*keys, F.explode_outer("terms").alias("_t")).select(
+        *keys, F.col("_t.field").alias("field"), F.col("_t.term").alias("term"), F.col("_t.n").alias("n")
+    )
+    matched = exploded.join(model.terms, ["field", "term"], "left")
+    known = F.col("n_0").isNotNull()
+    per_row = matched.groupBy(*keys).agg(
+        F.sum(F.when(known, F.col("n"))).alias("_len"),
+        *[F.sum(F.when(known, F.col("n") * F.ln(F.col(f"n_{c}") + 1))).alias(f"_s{c}") for c in LABELS],
+    )
+    return _with_scores(model, per_row)
+
+
 def score(model: NaiveBayesModel, rows: DataFrame, counts: DataFrame, key: str = "row_id") -> DataFrame:
     """Add ``score_0``, ``score_1`` and ``prediction`` to every row of ``rows``.
 
@@ -106,19 +141,9 @@ def score(model: NaiveBayesModel, rows: DataFrame, counts: DataFrame, key: str =
     common term skews it.  Rows without in-vocabulary terms score by the
     prior alone.
     """
-    s = model.scalars()
     matched = counts.join(model.terms, ["field", "term"])
     per_row = matched.groupBy(key).agg(
         F.sum("n").alias("_len"),
         *[F.sum(F.col("n") * F.ln(F.col(f"n_{c}") + 1)).alias(f"_s{c}") for c in LABELS],
     )
-    out = rows.join(per_row, key, "left")
-    total = s["n_rows_0"] + s["n_rows_1"]
-    for c in LABELS:
-        prior = math.log(s[f"n_rows_{c}"] / total) if s[f"n_rows_{c}"] else None
-        denom = math.log(s[f"n_tokens_{c}"] + s["vocab_size"]) if s[f"n_tokens_{c}"] + s["vocab_size"] > 0 else 0.0
-        value = F.lit(prior).cast("double") + F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) - F.coalesce(F.col("_len"), F.lit(0)) * F.lit(denom)
-        out = out.withColumn(f"score_{c}", value)
-    win = F.round("score_1", SCORE_DECIMALS) > F.round("score_0", SCORE_DECIMALS)
-    out = out.withColumn("prediction", F.when(F.coalesce(win, F.lit(False)), 1).otherwise(0).cast("bigint"))
-    return out.drop("_len", "_s0", "_s1")
+    return _with_scores(model, rows.join(per_row, key, "left"))

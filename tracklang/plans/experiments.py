@@ -56,9 +56,8 @@ def nb_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, vocabulary: str =
     """Test-row predictions of Naive Bayes: row_id, label, score_0, score_1, prediction."""
     feats = featurize(split_rows, fields)
     model = bayes.fit(feats.counts, feats.rows.select("row_id", "label", "split"), vocabulary)
-    test_rows = feats.rows.filter(F.col("split") == "test").select("row_id", "label")
-    test_counts = feats.counts.filter(F.col("split") == "test").select("row_id", "field", "term", "n")
-    return bayes.score(model, test_rows, test_counts)
+    test_rows = feats.rows.filter(F.col("split") == "test").select("row_id", "label", "terms")
+    return bayes.score_rows(model, test_rows, ["row_id", "label"])
 
 
 def nb_model(split_rows: DataFrame, fields=TEXT_FIELDS, vocabulary: str = "all") -> bayes.NaiveBayesModel:

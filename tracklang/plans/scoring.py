@@ -38,22 +38,22 @@ def scoring_text(df: DataFrame) -> DataFrame:
     return out.withColumn("release_name", T.strip_volume_suffix(F.col("release_name")))
 
 
-def predict_language(model: bayes.NaiveBayesModel, df: DataFrame, key: str) -> DataFrame:
+def predict_language(model: bayes.NaiveBayesModel, df: DataFrame, key: str, keep=()) -> DataFrame:
     """Add predicted_language, score_margin (Spanish minus Hindi score) and the raw scores.
 
-    ``df`` must have one row per ``key`` and the three raw text fields.
+    ``df`` must have one row per ``key`` and the three raw text fields;
+    columns named in ``keep`` are carried through.
     """
     clean = scoring_text(df)
-    rows = features.with_terms(clean.select(key, *TEXT_FIELDS), TEXT_FIELDS)
-    counts = features.explode_terms(rows, keep=(key,))
-    scored = bayes.score(model, df, counts, key)
+    rows = features.with_terms(clean.select(key, *keep, *TEXT_FIELDS), TEXT_FIELDS)
+    scored = bayes.score_rows(model, rows, [key, *keep])
     lang = F.when(F.col("prediction") == 1, F.lit(POSITIVE_LANGUAGE)).otherwise(F.lit(NEGATIVE_LANGUAGE))
     return scored.withColumn("predicted_language", lang).withColumn("score_margin", F.col("score_1") - F.col("score_0"))
 
 
 def score_current(model: bayes.NaiveBayesModel, current: DataFrame, aliases: DataFrame) -> DataFrame:
     """Scored current tracks: key, submission, user, declared and predicted language, mismatch flag."""
-    pred = predict_language(model, current, "submission_id")
+    pred = predict_language(model, current, "submission_id", keep=("release_id", "track_no", "user_id", "declared_language"))
     declared = canonical_language(F.col("declared_language"), aliases, pred)
     mismatch = ~F.coalesce(F.col("declared") == F.col("predicted_language"), F.lit(False))
     return declared.select(
