@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklang.session import shared_dir
+
 from tracklang.settings import SPLIT_SEED, TEST_SHARE
 
 
@@ -63,6 +65,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "position"
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(spark)
     ranged = ranged.checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     offsets = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"))
