@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Words remembered by one Python worker, and bytes of text encoded at a time; both bound its memory only.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 SLICE_BYTES = 4_000_000
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -24,13 +24,22 @@ def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids and fewer distinct words: marks stand apart and A-Z are lower-case.
+
+    Texts with special tokens, which are found by their exact spelling, stay.
+    """
+    apart = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"([A-Za-z])([.,;:!?])", r"\1 \2")
+    return pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(apart))
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encode:
     """A function from texts to all their ids in one array and the number of ids of each text.
 
-    For tokenizers that drop white space: no token spans a space, so each
-    distinct word is encoded once and looked up afterwards.  Null texts have
-    no ids.
+    For tokenizers that ignore case and white space and never join a letter
+    with a mark: each distinct word is encoded once and looked up afterwards.
+    Null texts have no ids.
     """
     from tokenizers import Tokenizer
 
@@ -41,6 +50,7 @@ def encoder(path: str) -> Encode:
     if len(mark_id) != 1:
         raise ValueError(f"{path}: the word separator must be one token")
     known: dict[str, bytes] = {}
+    earlier: dict[str, bytes] = {}  # the words before the last clearing; those met again move over
 
     def learn(words: list[str]) -> None:
         plain = [w for w in words if mark not in w]
@@ -57,13 +67,17 @@ def encoder(path: str) -> Encode:
                 known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
+        nonlocal known, earlier
+        split = pc.split_pattern(_plain(pc.fill_null(texts.cast(pa.large_string()), "")), " ")
         offsets = split.offsets.to_numpy()
         coded = split.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        learn([w for w in words if w not in known])
+        if len(known) > REMEMBERED_WORDS // 2:
+            earlier = known
+            known = {}
+        new = [w for w in words if w not in known]
+        known.update((w, earlier[w]) for w in new if w in earlier)
+        learn([w for w in new if w not in earlier])
         ids = [known[w] for w in words]
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
