@@ -67,6 +67,7 @@ def minwise_tokens(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _signed(sets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the sets by their minwise tokens, and by one byte of each token as ``marks`` for comparing."""
     for batch in sets:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
@@ -75,11 +76,13 @@ def _signed(sets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = np.zeros((len(sizes), TOKENS), dtype="<u4")
             if sizes.any():
                 tokens[sizes > 0] = minwise_tokens(lists.flatten().to_numpy(), sizes[sizes > 0])
-            yield part.append_column("tokens", pa.array([t.tobytes() for t in tokens], pa.binary()))
+            marks = tokens.astype(np.uint8)
+            part = part.drop_columns(["shingles"]).append_column("tokens", pa.array([t.tobytes() for t in tokens], pa.binary()))
+            yield part.append_column("marks", pa.array([m.tobytes() for m in marks], pa.binary()))
 
 
-def _token_rows(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u4").reshape(-1, TOKENS)
+def _matrix(column: pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(-1, TOKENS)
 
 
 def _children(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +92,7 @@ def _children(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     average, so that a pair of similarity 0.8 meets in one child.
     """
     for batch in rows:
-        tokens, row = _token_rows(batch.column("tokens")), batch.column("row").to_numpy()
+        tokens, row = _matrix(batch.column("tokens"), "<u4"), batch.column("row").to_numpy()
         lists = batch.column("nodes")
         which = np.repeat(np.arange(len(row)), lists.value_lengths().to_numpy())
         node = lists.flatten().to_numpy().view(np.uint64)
@@ -120,10 +123,12 @@ def _nodes(tokens: DataFrame, trees: int) -> DataFrame:
     return freeze(out)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    side = lambda c: sets.select(F.col("row").alias(c), F.col("shingles").alias(f"set_{c}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+def _confirm(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough; sets are built again for the documents in question only."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    sets = freeze(texts.join(asked, "row").select("row", shingles(F.col("text"), n_words).alias("set")))
+    both = pairs.join(sets.select(F.col("row").alias("a"), F.col("set").alias("set_a")), "a")
+    both = both.join(sets.select(F.col("row").alias("b"), F.col("set").alias("set_b")), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     counted = both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
     return freeze(counted.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
@@ -131,7 +136,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _likely(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
-        same = (_token_rows(batch.column("tokens")) == _token_rows(batch.column("tokens_b"))).mean(axis=1)
+        same = (_matrix(batch.column("marks"), "u1") == _matrix(batch.column("marks_b"), "u1")).mean(axis=1)
         yield batch.select(["a", "b"]).filter(pa.array(same >= LIKELY))
 
 
@@ -144,7 +149,7 @@ def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         block, row, component = (table.column(c).to_numpy() for c in ("block", "row", "component"))
-        marks = _token_rows(table.column("tokens").combine_chunks()).astype(np.uint8)
+        marks = _matrix(table.column("marks"), "u1")
         found, at, step = [], np.arange(len(row)), 0
         while len(at):
             step += 1
@@ -176,20 +181,20 @@ def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(pa.Table.from_batches(kept))
 
 
-def _links(tokens: DataFrame, sets: DataFrame, trees: int, percent: int) -> DataFrame:
+def _links(tokens: DataFrame, texts: DataFrame, n_words: int, percent: int, trees: int) -> DataFrame:
     """Links (a, b) between different sets that connect all that are similar.
 
     First every document tries the smallest document it shares a node with,
     which ties large groups of near copies together by one link each.  Then
     all pairs of a node that are still apart are compared.
     """
-    nodes = _nodes(tokens, trees)
+    nodes = _nodes(tokens.select("row", "tokens"), trees)
     smallest = nodes.groupBy("node").agg(F.min("row").alias("b"))
     stars = nodes.join(smallest, "node").select(F.col("row").alias("a"), "b").filter("a != b").distinct()
-    known = tokens.select("row", "tokens")
-    near = stars.join(known.withColumnRenamed("row", "a"), "a").join(known.select(F.col("row").alias("b"), F.col("tokens").alias("tokens_b")), "b")
-    likely = near.select("a", "b", "tokens", "tokens_b").mapInArrow(_likely, "a long, b long").groupBy("a").agg(F.min("b").alias("b"))
-    links = _confirm(likely, sets, percent)
+    known = tokens.select("row", "marks")
+    near = stars.join(known.withColumnRenamed("row", "a"), "a").join(known.select(F.col("row").alias("b"), F.col("marks").alias("marks_b")), "b")
+    likely = near.select("a", "b", "marks", "marks_b").mapInArrow(_likely, "a long, b long").groupBy("a").agg(F.min("b").alias("b"))
+    links = _confirm(likely, texts, n_words, percent)
 
     apart = nodes.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     apart = freeze(apart)
@@ -203,7 +208,7 @@ def _links(tokens: DataFrame, sets: DataFrame, trees: int, percent: int) -> Data
     rows = dealt.select(F.xxhash64("node", "nth").alias("block"), "row", "component").join(known, "row")
     found = rows.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, "a long, b long")
     untried = found.distinct().join(likely, ["a", "b"], "left_anti")
-    return freeze(links.union(_confirm(untried, sets, percent)))
+    return freeze(links.union(_confirm(untried, texts, n_words, percent)))
 
 
 def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, trees: int = TREES) -> DataFrame:
@@ -215,24 +220,32 @@ def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int
     together first, so copies cost nothing further.  Null ids count as larger
     than all others; of rows that share the smallest id one is ``kept``.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return _groups(rows, n_words, percent, trees).drop("row")
+    numbered = _numbered(docs.select("doc_id", F.col("text").cast("string").alias("text")))
+    return _groups(numbered.select("row", "doc.*"), n_words, percent, trees).drop("row")
 
 
-def _groups(docs: DataFrame, n_words: int, percent: int, trees: int) -> DataFrame:
-    spark = docs.sparkSession
-    rows = docs.select("row", "doc_id", shingles(F.col("text").cast("string"), n_words).alias("shingles"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    store = scratch_path(spark, "shingles")
-    signed = rows.mapInArrow(_signed, f"row long, doc_id {kind}, shingles array<long>, tokens binary")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents stored as (row, doc), so that their numbers never change."""
+    store = scratch_path(docs.sparkSession, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.option("compression", "zstd").parquet(store)
+    return docs.sparkSession.read.parquet(store)
+
+
+def _groups(texts: DataFrame, n_words: int, percent: int, trees: int) -> DataFrame:
+    """``near_duplicates`` for stored rows (row, doc_id, text)."""
+    spark = texts.sparkSession
+    sets = texts.select("row", "doc_id", shingles(F.col("text"), n_words).alias("shingles"))
     digest = F.struct(F.xxhash64("shingles").alias("x"), F.xxhash64(F.lit(1), "shingles").alias("y"), F.size("shingles").alias("n"))
-    signed.withColumn("digest", digest).write.parquet(store)
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    signed = sets.withColumn("digest", digest).mapInArrow(_signed, f"row long, doc_id {kind}, digest struct<x: long, y: long, n: int>, tokens binary, marks binary")
+    store = scratch_path(spark, "tokens")
+    signed.write.parquet(store)
     stored = spark.read.parquet(store)
 
     filled = stored.filter("digest.n > 0")
     first = freeze(filled.groupBy("digest").agg(F.min("row").alias("first")))
     alone = first.select(F.col("first").alias("row"))
-    links = _links(stored.select("row", "tokens").join(alone, "row"), stored.select("row", "shingles"), trees, percent)
+    links = _links(stored.select("row", "tokens", "marks").join(alone, "row"), texts.select("row", "text"), n_words, percent, trees)
 
     grouped = first.join(components(links).withColumnRenamed("node", "first"), "first", "left")
     grouped = grouped.select("digest", F.coalesce("component", "first").alias("component"))
@@ -246,9 +259,7 @@ def _groups(docs: DataFrame, n_words: int, percent: int, trees: int) -> DataFram
 
 def keep_one_of_each(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One document of each group of near duplicates, with its own columns only."""
-    store = scratch_path(docs.sparkSession, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(store)
-    numbered = docs.sparkSession.read.parquet(store)
-    plain = numbered.select("row", "doc.doc_id", "doc.text")
+    numbered = _numbered(docs)
+    plain = numbered.select("row", "doc.doc_id", F.col("doc.text").cast("string").alias("text"))
     kept = _groups(plain, n_words, percent, TREES).filter("kept").select("row")
     return numbered.join(kept, "row").select("doc.*")
