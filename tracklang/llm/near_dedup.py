@@ -137,7 +137,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) ->
 def _likely(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         same = (_matrix(batch.column("marks"), "u1") == _matrix(batch.column("marks_b"), "u1")).mean(axis=1)
-        yield batch.select(["a", "b"]).filter(pa.array(same >= LIKELY))
+        yield batch.select(["a", "b"]).append_column("same", pa.array(same)).filter(pa.array(same >= LIKELY))
 
 
 def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +184,17 @@ def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links(tokens: DataFrame, texts: DataFrame, n_words: int, percent: int, trees: int) -> DataFrame:
     """Links (a, b) between different sets that connect all that are similar.
 
-    First every document tries the smallest document it shares a node with,
-    which ties large groups of near copies together by one link each.  Then
-    all pairs of a node that are still apart are compared.
+    Each node's smallest document stands for it.  First every document tries
+    the most similar of those it meets, which ties copies to their original by
+    one link each.  Then all pairs of a node that are still apart are compared.
     """
     nodes = _nodes(tokens.select("row", "tokens"), trees)
     smallest = nodes.groupBy("node").agg(F.min("row").alias("b"))
     stars = nodes.join(smallest, "node").select(F.col("row").alias("a"), "b").filter("a != b").distinct()
     known = tokens.select("row", "marks")
     near = stars.join(known.withColumnRenamed("row", "a"), "a").join(known.select(F.col("row").alias("b"), F.col("marks").alias("marks_b")), "b")
-    likely = near.select("a", "b", "marks", "marks_b").mapInArrow(_likely, "a long, b long").groupBy("a").agg(F.min("b").alias("b"))
+    likely = near.select("a", "b", "marks", "marks_b").mapInArrow(_likely, "a long, b long, same double")
+    likely = freeze(likely.groupBy("a").agg(F.max_by("b", F.struct("same", -F.col("b"))).alias("b")))
     links = _confirm(likely, texts, n_words, percent)
 
     apart = nodes.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
