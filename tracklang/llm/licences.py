@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tracklang.llm.licence_texts import known_texts
 
-# Spellings that mean the same in a licence: (pattern on lower-case text, replacement).
+# Lower-case spellings that mean the same in a licence, and the one that is looked up.
 EQUIVALENT = (
-    (r"licence|licens(?=e)", "licens"),
-    (r"sub-licens", "sublicens"),
-    (r"non-(?=infring|commerc)", "non"),
-    (r"copyright owner", "copyright holder"),
-    (r"&", " and "),
-    (r"\bv(?:ersion|er\.?)? ?(?=[0-9])", "version "),
+    ("licence", "license"),
+    ("sub-licens", "sublicens"),
+    ("non-infring", "noninfring"),
+    ("non-commerc", "noncommerc"),
+    ("copyright owner", "copyright holder"),
+    ("&", " and "),
+    ("version ", "v"),
+    ("v. ", "v"),
 )
 
 # Lines that only name the holder of the copyright.
@@ -24,8 +26,8 @@ COPYRIGHT_LINE = r"(?m)^[^a-z0-9©\n]*(?:copyright *(?:\(c\)|©|[0-9]{4})|\(c\)
 def canonical(text: Column) -> Column:
     """Lower-case words and numbers with single spaces between them, without copyright lines and in one spelling."""
     out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    for pattern, plain in EQUIVALENT:
-        out = F.regexp_replace(out, pattern, plain)
+    for spelling, plain in EQUIVALENT:
+        out = F.replace(out, F.lit(spelling), F.lit(plain))
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
