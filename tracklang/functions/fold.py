@@ -3,7 +3,7 @@
 Spark has no transliteration built in, so the table is turned into plain
 column expressions (``translate`` for one-to-one folds and deletions, a
 map lookup for expansions such as ``ß`` -> ``ss``).  The table is built
-once on the driver from ``unicodedata``; it is a few hundred characters
+once on the driver from ``unicodedata``; it is a few thousand characters
 and does not depend on the data.
 """
 
@@ -16,6 +16,10 @@ import unicodedata
 # IPA Extensions, Latin Extended Additional.
 LATIN_BLOCKS = ((0x00A0, 0x024F), (0x0250, 0x02AF), (0x1E00, 0x1EFF))
 
+# Alphabets and syllabaries whose letters are written as the first letter of their name, and
+# Latin letters outside the blocks above (later rules replace what they know better).
+OTHER_SCRIPTS = ((0x00A0, 0x1FFF), (0x2C00, 0x2DFF), (0x3040, 0x30FF), (0xA640, 0xABFF), (0xFB00, 0xFFDC))
+
 # Latin letters whose Unicode name is not "<letter> WITH <mark>": the name
 # part after "LETTER" and its ASCII spelling.
 LETTER_NAMES = {
@@ -107,10 +111,18 @@ def _devanagari_fold(ch: str) -> str:
     return ""
 
 
+def _first_letter(ch: str) -> str | None:
+    """The letter that the Unicode name of a letter of another script begins with: k for TAMIL LETTER KA."""
+    name = unicodedata.name(ch, "").split(" WITH ")[0].split()
+    if unicodedata.category(ch)[0] != "L" or not name or not name[-1][0].isascii():
+        return None
+    return name[-1][0].lower() if name[-1][0].isalpha() else "x"
+
+
 @functools.cache
 def fold_table() -> dict[str, str]:
     """Map of every folded character to its ASCII replacement ('' deletes it)."""
-    table: dict[str, str] = {}
+    table = {chr(cp): out for lo, hi in OTHER_SCRIPTS for cp in range(lo, hi + 1) if (out := _first_letter(chr(cp)))}
     for lo, hi in LATIN_BLOCKS:
         for cp in range(lo, hi + 1):
             ch = chr(cp)

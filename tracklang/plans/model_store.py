@@ -14,9 +14,9 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tracklang.operators.bayes import NaiveBayesModel
+from tracklang.plans.tables import latest_version
 from tracklang.settings import (
     INTRO_PREFIX, MISSING_TOKENS, NEGATIVE_LANGUAGE, PLACEHOLDER_TITLES, POSITIVE_LANGUAGE, TEXT_FIELDS,
 )
@@ -50,15 +50,6 @@ def save_model(model: NaiveBayesModel, path: str, settings: dict | None = None)
     return version
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    try:
-        versions = spark.read.parquet(f"{path.rstrip('/')}/_versions")
-    except Exception:
-        return None
-    row = versions.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
-
-
 def load_model(spark: SparkSession, path: str, version: str | None = None) -> NaiveBayesModel:
     """Load the newest published version (or ``version``)."""
     version = version or latest_version(spark, path)

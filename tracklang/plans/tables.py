@@ -14,6 +14,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,19 @@ def write_version(df: DataFrame, path: str) -> str:
     return version
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; any other fault is raised."""
     try:
-        versions = spark.read.parquet(f"{path.rstrip('/')}/_versions")
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    versions = read_if_exists(spark, f"{path.rstrip('/')}/_versions")
+    if versions is None:
         return None
     row = versions.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
@@ -45,5 +55,6 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
 
 def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """Location of a job's persistent table in the shared folder, one per input folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tracklang-tables/{digest}/{name}"
