@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from itertools import combinations
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -123,6 +124,27 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_weight", [2048, 24])
+def test_many_near_misses_of_one_text(spark, monkeypatch, block_weight):
+    """Copies with ever more words changed: some similar to each other, many only nearly so."""
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", block_weight)
+    random, texts = Random(5), []
+    for i in range(160):
+        words = LONG.split()
+        for k in random.sample(range(len(words)), i // 10):
+            words[k] = f"new{random.randrange(10**9)}"
+        texts.append(words)
+    sets = [set(zip(w, w[1:])) for w in texts]
+    smallest = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and smallest[a] != smallest[b]:
+            low, high = sorted((smallest[a], smallest[b]))
+            smallest = [low if s == high else s for s in smallest]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(rows, n_words=2).collect()}
+    assert len(set(smallest)) > 20 and [got[i] for i in range(len(texts))] == smallest
+
+
 def test_licences(docs, empty):
     assert [(r["doc_id"], r["line_no"], r["licence"]) for r in licences.find_licences(docs).collect()] == [(7, 2, "MIT")]
     assert licences.find_licences(empty).count() == 0

@@ -8,7 +8,7 @@ are compared in full; several independent trees make up for unlucky splits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,14 @@ SMALL_NODE = 64
 # Pairs are compared in full if their tokens agree in this share at least: over four standard deviations below 80 %.
 LIKELY = 0.65
 
-# Rows of one node that a task compares at a time.
-BLOCK_ROWS = 4096
+# Large nodes are compared in blocks of at most twice this weight; a document weighs 1, and 1 more per 512 shingles.
+BLOCK_WEIGHT = 2048
+
+# Blocks with more likely pairs per document than this get each full set once, others get two sets for each pair.
+CROWDED = 8
+
+# Up to this many document numbers (8 MB) are sent to every task rather than shuffling all texts to meet them.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingles(text: Column, n_words: int) -> Column:
@@ -86,34 +92,36 @@ def _matrix(column: pa.Array, kind: str) -> np.ndarray:
 
 
 def _children(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, node) for the children of each document's ``nodes``.
+    """(row, weight, node) for the children of each document's ``nodes``.
 
     A node picks one token, and every fourth node a second one: 1.25 on
     average, so that a pair of similarity 0.8 meets in one child.
     """
     for batch in rows:
-        tokens, row = _matrix(batch.column("tokens"), "<u4"), batch.column("row").to_numpy()
+        tokens, row = _matrix(batch.column("tokens"), "<u4"), batch.select(["row", "weight"])
         lists = batch.column("nodes")
-        which = np.repeat(np.arange(len(row)), lists.value_lengths().to_numpy())
+        which = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
         node = lists.flatten().to_numpy().view(np.uint64)
         for nth in (0, 1):
             used = np.ones(len(node), bool) if nth == 0 else _mix(node + np.uint64(7)) % np.uint64(4) == 0
             pick = _mix(node[used] + np.uint64(nth + 1)) % np.uint64(TOKENS)
             token = tokens[which[used], pick.astype(np.int64)].astype(np.uint64)
             child = _mix(_mix(node[used] + pick) ^ token)
-            yield pa.RecordBatch.from_arrays([pa.array(row[which[used]]), pa.array(child.view(np.int64))], ["row", "node"])
+            yield row.take(pa.array(which[used])).append_column("node", pa.array(child.view(np.int64)))
 
 
 def _nodes(tokens: DataFrame, trees: int) -> DataFrame:
-    """(row, node) for all final nodes with at least two documents."""
+    """(row, weight, node) for all final nodes with at least two documents."""
     level = tokens.withColumn("nodes", F.array(*(F.lit(i) for i in range(1, trees + 1))).cast("array<long>"))
     final = []
     for depth in range(1, DEPTH + 1):
-        children = freeze(level.select("row", "tokens", "nodes").mapInArrow(_children, "row long, node long"))
+        children = freeze(level.select("row", "weight", "tokens", "nodes").mapInArrow(_children, "row long, weight int, node long"))
         sizes = children.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        shared = freeze(children.join(sizes, "node"))
+        shared = children.join(sizes, "node")
+        if depth < DEPTH:
+            shared = freeze(shared)
         small = shared if depth == DEPTH else shared.filter(F.col("n") <= SMALL_NODE)
-        final.append(small.select("row", "node"))
+        final.append(small.select("row", "weight", "node"))
         if depth < DEPTH:
             large = shared.filter(F.col("n") > SMALL_NODE).groupBy("row").agg(F.collect_list("node").alias("nodes"))
             level = tokens.join(large, "row")
@@ -123,10 +131,17 @@ def _nodes(tokens: DataFrame, trees: int) -> DataFrame:
     return freeze(out)
 
 
+def _sets_of(rows: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
+    """(row, set) for the documents in question only, built again from their texts."""
+    asked = freeze(rows.distinct())
+    if asked.count() <= BROADCAST_ROWS:
+        asked = F.broadcast(asked)
+    return freeze(texts.join(asked, "row").select("row", shingles(F.col("text"), n_words).alias("set")))
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough; sets are built again for the documents in question only."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = freeze(texts.join(asked, "row").select("row", shingles(F.col("text"), n_words).alias("set")))
+    """The pairs (a, b) whose full sets are similar enough."""
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("row")), texts, n_words)
     both = pairs.join(sets.select(F.col("row").alias("a"), F.col("set").alias("set_a")), "a")
     both = both.join(sets.select(F.col("row").alias("b"), F.col("set").alias("set_b")), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -140,28 +155,8 @@ def _likely(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).append_column("same", pa.array(same)).filter(pa.array(same >= LIKELY))
 
 
-def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of different components within each block of rows sorted by ``block``.
-
-    Row i is compared with row i + 1, then i + 2 and so on, for all blocks of
-    a batch at once, as long as both are in the same block.
-    """
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        block, row, component = (table.column(c).to_numpy() for c in ("block", "row", "component"))
-        marks = _matrix(table.column("marks"), "u1")
-        found, at, step = [], np.arange(len(row)), 0
-        while len(at):
-            step += 1
-            at = at[at + step < len(row)]
-            at = at[block[at] == block[at + step]]
-            a = at[component[at] != component[at + step]]
-            for part in np.array_split(a, len(a) // 50_000 + 1):
-                found.append(part[(marks[part] == marks[part + step]).mean(axis=1) >= LIKELY] * len(row) + step)
-        code = np.concatenate(found) if found else np.empty(0, np.int64)
-        a, b = row[code // max(1, len(row))], row[code // max(1, len(row)) + code % max(1, len(row))]
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
-
+def _whole_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows sorted by ``block`` into tables that hold every block whole."""
     kept: list[pa.RecordBatch] = []
     for batch in rows:
         if not batch.num_rows:
@@ -171,14 +166,103 @@ def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others = np.flatnonzero(block != block[-1])
         cut = int(others[-1]) + 1 if len(others) else 0
         if cut:
-            yield pairs(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
+            yield pa.Table.from_batches([*kept, batch.slice(0, cut)])
             kept = []
         elif kept and kept[-1].column("block")[-1].as_py() != block[0]:
-            yield pairs(pa.Table.from_batches(kept))
+            yield pa.Table.from_batches(kept)
             kept = []
         kept.append(batch.slice(cut))
     if kept:
-        yield pairs(pa.Table.from_batches(kept))
+        yield pa.Table.from_batches(kept)
+
+
+def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs (a, b) of different components within each block of rows sorted by ``block``.
+
+    Row i is compared with row i + 1, then i + 2 and so on, for all blocks of
+    a table at once, as long as both are in the same block.  Of a crowded
+    block the documents that have a likely partner are named instead, as
+    (document, component, block); ``block`` is null for pairs.
+    """
+    for table in _whole_blocks(rows):
+        block, row, component = (table.column(c).to_numpy() for c in ("block", "row", "component"))
+        marks = _matrix(table.column("marks"), "u1")
+        left, right, at, step = [], [], np.arange(len(row), dtype=np.int32), 0
+        while len(at):
+            step += 1
+            at = at[at + step < len(row)]
+            at = at[block[at] == block[at + step]]
+            a = at[component[at] != component[at + step]]
+            for part in np.array_split(a, len(a) // 50_000 + 1):
+                alike = part[(marks[part] == marks[part + step]).mean(axis=1) >= LIKELY]
+                left.append(alike)
+                right.append(alike + np.int32(step))
+        a, b = np.concatenate(left), np.concatenate(right)
+        nth = np.cumsum(np.r_[0, block[1:] != block[:-1]])
+        partnered = np.zeros(len(row), bool)
+        partnered[a] = partnered[b] = True
+        crowded = np.bincount(nth[a], minlength=nth[-1] + 1) > CROWDED * np.bincount(nth, partnered, nth[-1] + 1)
+        named = np.flatnonzero(partnered & crowded[nth])
+        a, b = a[~crowded[nth[a]]], b[~crowded[nth[a]]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(row[a], row[b])), pa.array(np.minimum(row[a], row[b])), pa.nulls(len(a), pa.int64())], ["a", "b", "block"])
+        yield pa.RecordBatch.from_arrays([pa.array(row[named]), pa.array(component[named]), pa.array(block[named])], ["a", "b", "block"])
+
+
+def _joined(row: np.ndarray, group: np.ndarray, sets: pa.ListArray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar sets of one block; sets of one ``group`` are connected already."""
+    size = sets.value_lengths().to_numpy().astype(np.int64)
+    start = np.cumsum(size) - size
+    values, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    code, group, has = code.astype(np.int32), group.copy(), np.zeros(len(values), np.uint8)
+    for i in range(len(row) - 1):
+        if (group[i + 1 :] == group[i]).all():
+            continue
+        own = code[start[i] : start[i + 1]]
+        has[own] = 1
+        common = np.add.reduceat(has[code[start[i + 1] :]], start[i + 1 :] - start[i + 1], dtype=np.int64)
+        has[own] = 0
+        alike = 100 * common >= percent * (size[i] + size[i + 1 :] - common)
+        near = i + 1 + np.flatnonzero(alike & (group[i + 1 :] != group[i]))
+        groups, first = np.unique(group[near], return_index=True)
+        yield from ((int(row[i]), int(row[j])) for j in near[first])
+        group[np.isin(group, groups)] = group[i]
+
+
+def _compare_crowded(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compare the full sets of all documents in each block of rows sorted by ``block``."""
+
+    def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(rows):
+            table = table.combine_chunks()
+            block, row, component = (table.column(c).to_numpy() for c in ("block", "row", "component"))
+            sets = table.column("set").chunk(0)
+            cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+            links = [link for i, j in zip(cuts, cuts[1:]) for link in _joined(row[i:j], component[i:j], sets.slice(i, j - i), percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([max(x) for x in links], pa.int64()), pa.array([min(x) for x in links], pa.int64())], ["a", "b"])
+
+    return compare
+
+
+def _in_blocks(apart: DataFrame) -> DataFrame:
+    """Copy the rows (row, weight, node, component) to blocks of bounded weight in which all rows that are apart meet.
+
+    In each node the largest component is cut into ``mains`` parts and all
+    other rows into ``others``.  Every part of the one meets every part of the
+    other, and the others meet among themselves.
+    """
+    parts = apart.groupBy("node", "component").agg(F.sum("weight").alias("w"))
+    mixed = parts.groupBy("node").agg(F.max_by("component", "w").alias("main"), F.max("w").alias("w"), F.sum("w").alias("all"), F.count(F.lit(1)).alias("parts"))
+    cut = lambda w: F.ceil(w / BLOCK_WEIGHT).cast("int")
+    mixed = mixed.filter("parts > 1").select("node", "main", cut(F.col("w")).alias("mains"), cut(F.col("all") - F.col("w")).alias("others"))
+    upto = lambda n: F.sequence(F.lit(0), n - 1)
+    mains, others, spread = F.col("mains"), F.col("others"), F.xxhash64("row")
+    main, other = F.pmod(spread, mains).cast("int"), F.pmod(spread, others).cast("int")
+    as_main = F.transform(upto(others), lambda o: F.struct(main.alias("x"), o.alias("y")))
+    as_other = F.transform(upto(mains), lambda m: F.struct(m.alias("x"), other.alias("y")))
+    among = F.transform(F.array_remove(upto(others), other), lambda o: F.struct((-1 - F.least(o, other)).alias("x"), F.greatest(o, other).alias("y")))
+    places = F.when(F.col("component") == F.col("main"), as_main).otherwise(F.concat(as_other, among))
+    dealt = apart.join(mixed, "node").withColumn("place", F.explode(places))
+    return dealt.select(F.xxhash64("node", "place").alias("block"), "row", "component")
 
 
 def _links(tokens: DataFrame, texts: DataFrame, n_words: int, percent: int, trees: int) -> DataFrame:
@@ -186,9 +270,10 @@ def _links(tokens: DataFrame, texts: DataFrame, n_words: int, percent: int, tree
 
     Each node's smallest document stands for it.  First every document tries
     the most similar of those it meets, which ties copies to their original by
-    one link each.  Then all pairs of a node that are still apart are compared.
+    one link each.  Then all pairs of a node that are still apart are compared:
+    pair by pair where few are likely, block by block where many are.
     """
-    nodes = _nodes(tokens.select("row", "tokens"), trees)
+    nodes = _nodes(tokens.select("row", "weight", "tokens"), trees)
     smallest = nodes.groupBy("node").agg(F.min("row").alias("b"))
     stars = nodes.join(smallest, "node").select(F.col("row").alias("a"), "b").filter("a != b").distinct()
     known = tokens.select("row", "marks")
@@ -197,19 +282,30 @@ def _links(tokens: DataFrame, texts: DataFrame, n_words: int, percent: int, tree
     likely = freeze(likely.groupBy("a").agg(F.max_by("b", F.struct("same", -F.col("b"))).alias("b")))
     links = _confirm(likely, texts, n_words, percent)
 
-    apart = nodes.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-    apart = freeze(apart)
-    # In each node the largest component lies in blocks once; every other row is copied to all blocks of the node.
-    parts = apart.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = parts.groupBy("node").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("rows"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
-    own = F.array(F.pmod(F.xxhash64("row"), blocks).cast("int"))
-    every = F.sequence(F.lit(0), blocks - 1)
-    dealt = apart.join(mixed, "node").withColumn("nth", F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(every)))
-    rows = dealt.select(F.xxhash64("node", "nth").alias("block"), "row", "component").join(known, "row")
-    found = rows.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, "a long, b long")
-    untried = found.distinct().join(likely, ["a", "b"], "left_anti")
-    return freeze(links.union(_confirm(untried, texts, n_words, percent)))
+    # Each link leads to a smaller document; following up to four of them finds nearly all that belong together.
+    parents = links.select(F.col("a").alias("row"), F.col("b").alias("component"))
+    for _ in range(2):
+        above = parents.select(F.col("row").alias("component"), F.col("component").alias("above"))
+        parents = parents.join(above, "component", "left").select("row", F.coalesce("above", "component").alias("component"))
+    apart = freeze(nodes.join(parents, "row", "left").withColumn("component", F.coalesce("component", "row")))
+    rows = _in_blocks(apart).join(known, "row")
+    found = freeze(rows.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, "a long, b long, block long"))
+    untried = freeze(found.filter("block is null").select("a", "b").distinct().join(likely, ["a", "b"], "left_anti"))
+    links = links.union(_confirm(untried, texts, n_words, percent))
+
+    # Crowded blocks of different trees hold much the same documents, so those with the same smallest one are taken together.
+    crowded = found.filter("block is not null").select(F.col("a").alias("row"), F.col("b").alias("component"), "block")
+    lowest = crowded.groupBy("block").agg(F.min("row").alias("node"))
+    crowds = crowded.join(lowest, "block").select("row", "component", "node").distinct()
+    sets = _sets_of(crowded.select("row"), texts, n_words)
+    weighed = freeze(crowds.join(sets.select("row", _weight(F.size("set")).alias("weight")), "row"))
+    together = _in_blocks(weighed).join(sets, "row")
+    joined = together.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_crowded(percent), "a long, b long")
+    return freeze(links.union(joined))
+
+
+def _weight(n_shingles: Column) -> Column:
+    return (1 + n_shingles / 512).cast("int")
 
 
 def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, trees: int = TREES) -> DataFrame:
@@ -246,7 +342,7 @@ def _groups(texts: DataFrame, n_words: int, percent: int, trees: int) -> DataFra
     filled = stored.filter("digest.n > 0")
     first = freeze(filled.groupBy("digest").agg(F.min("row").alias("first")))
     alone = first.select(F.col("first").alias("row"))
-    links = _links(stored.select("row", "tokens", "marks").join(alone, "row"), texts.select("row", "text"), n_words, percent, trees)
+    links = _links(stored.select("row", _weight(F.col("digest.n")).alias("weight"), "tokens", "marks").join(alone, "row"), texts.select("row", "text"), n_words, percent, trees)
 
     grouped = first.join(components(links).withColumnRenamed("node", "first"), "first", "left")
     grouped = grouped.select("digest", F.coalesce("component", "first").alias("component"))
