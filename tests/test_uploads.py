@@ -18,6 +18,12 @@ def test_empty_fields_and_lone_carriage_returns(spark):
     assert {r["body"]: r["records"] for r in rows} == bodies
 
 
+def test_very_long_quoted_fields(spark):
+    long = 'word, "" ' * 50_000
+    rows = parse_records(spark.createDataFrame([(f'a,"{long}",c',)], "body string")).collect()
+    assert rows[0]["records"] == [["a", long.replace('""', '"'), "c"]]
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_every_upload_equals_the_csv_module(spark, folder, request):
     uploads = spark.read.parquet(f"{request.getfixturevalue(folder)}/metadata_uploads.parquet").filter("body is not null")

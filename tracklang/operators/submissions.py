@@ -36,13 +36,12 @@ def distinct_submissions(submissions: DataFrame) -> DataFrame:
 def canonical_language(declared: "F.Column", aliases: DataFrame, df: DataFrame, out: str = "declared") -> DataFrame:
     """Join the alias table on the trimmed, lower-cased declared text; unmatched or blank gives null.
 
-    The alias table is a fixed list of spellings (a few dozen rows at any
-    scale), so it is broadcast.
+    Spark broadcasts the alias table as long as it is small.
     """
     key = F.lower(T.trim_whitespace(declared))
     lookup = aliases.select(F.col("alias").alias("_alias"), F.col("language").alias(out))
     keyed = df.withColumn("_alias", key)
-    return keyed.join(F.broadcast(lookup), "_alias", "left").drop("_alias")
+    return keyed.join(lookup, "_alias", "left").drop("_alias")
 
 
 def normalize_declared_language(submissions: DataFrame, aliases: DataFrame) -> DataFrame:

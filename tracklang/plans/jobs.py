@@ -294,6 +294,9 @@ def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 # saved in an older layout are never loaded.
 MODEL_DIR = "language_model_v2"
 
+# The current-submissions table is updated by parts of its releases; fixed, as stored rows keep their bucket.
+CURRENT_BUCKETS = 64
+
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "track_submissions")
@@ -303,24 +306,37 @@ def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "language_aliases")
 
 
+def corpus_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the labelled corpus is added, removed or written again; reads no column."""
+    names = ("file_path", "file_size", "file_modification_time")
+    parts = [read_table(spark, data_dir, t).select(*(f"_metadata.{n}" for n in names)) for t, _ in SOURCES]
+    files = union_sources(*parts).distinct()
+    return str(files.agg(F.sum(F.xxhash64(*names).cast("decimal(38,0)"))).first()[0])
+
+
+def _train_and_save(spark: SparkSession, data_dir: str, path: str, state: str) -> str:
+    model = scoring.train_language_model(_corpus(spark, data_dir))
+    return model_store.save_model(model, path, model_store.cleaning_settings() | {"corpus_state": state})
+
+
 def train_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole cleaned corpus, save the model (new version) and return its term table."""
-    model = scoring.train_language_model(_corpus(spark, data_dir))
     path = tables.table_path(spark, MODEL_DIR, data_dir)
-    version = model_store.save_model(model, path)
+    version = _train_and_save(spark, data_dir, path, corpus_state(spark, data_dir))
     return scoring.model_table(model_store.load_model(spark, path, version))
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> bayes.NaiveBayesModel:
-    """The newest saved language model for this input folder, trained and saved first if there is none."""
+    """The newest saved language model for this input folder; trained first if there is none or its corpus has changed."""
     path = tables.table_path(spark, MODEL_DIR, data_dir)
-    if model_store.latest_version(spark, path) is None:
-        model_store.save_model(scoring.train_language_model(_corpus(spark, data_dir)), path)
-    return model_store.load_model(spark, path)
+    state, version = corpus_state(spark, data_dir), model_store.latest_version(spark, path)
+    if version is None or model_store.load_settings(spark, path, version).get("corpus_state") != state:
+        version = _train_and_save(spark, data_dir, path, state)
+    return model_store.load_model(spark, path, version)
 
 
 def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = scoring.train_language_model(_corpus(spark, data_dir))
+    model = saved_model(spark, data_dir)
     subs = distinct_submissions(_submissions(spark, data_dir)).select("submission_id", *SOURCE_FIELDS)
     return scoring.predict_language(model, subs, "submission_id").select("submission_id", "predicted_language", "score_margin")
 
@@ -347,18 +363,24 @@ def normalize_declared_language(spark: SparkSession, data_dir: str) -> DataFrame
 
 def current_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all submissions into the persistent current table and return its new version."""
-    path = tables.table_path(spark, "current_submissions", data_dir)
+    path = tables.table_path(spark, "current_buckets", data_dir)
     return merge_current(spark, _submissions(spark, data_dir), path)
 
 
 def merge_current(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
-    """Upsert ``new_rows`` into the current table at ``path`` (a new version); returns that version."""
-    previous = tables.read_latest(spark, path)
-    rows = new_rows.select(*SUBMISSION_COLUMNS)
+    """Upsert ``new_rows`` into the current table at ``path``; returns the whole table.
+
+    Only the buckets of releases that ``new_rows`` touches are written again.
+    """
+    bucket = F.pmod(F.xxhash64("release_id"), F.lit(CURRENT_BUCKETS)).cast("int")
+    rows = new_rows.select(*SUBMISSION_COLUMNS).withColumn("bucket", bucket)
+    previous = tables.read_buckets(spark, path)
     if previous is not None:
-        rows = rows.unionByName(previous.select(*SUBMISSION_COLUMNS))
-    version = tables.write_version(current_rows(rows), path)
-    return spark.read.parquet(f"{path}/{version}")
+        touched = rows.select("bucket").distinct()
+        rows = rows.unionByName(previous.join(touched, "bucket", "left_semi"))
+    tables.write_buckets(current_rows(rows).withColumn("bucket", bucket), path)
+    current = tables.read_buckets(spark, path)
+    return current_rows(new_rows) if current is None else current.select(*SUBMISSION_COLUMNS)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,14 +424,10 @@ def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse uploads, append new valid records to the landing table and quarantine the rest."""
-    landing = tables.table_path(spark, "landing", data_dir)
-    quarantine = tables.table_path(spark, "quarantine", data_dir)
-    uploads = read_table(spark, data_dir, "metadata_uploads")
-    ingest.ingest_uploads(uploads, _aliases(spark, data_dir), landing, quarantine)
-    # Everything loaded so far, this run and earlier ones, with unknown-language uploads included.
-    valid, _ = ingest.parsed_uploads(uploads, _aliases(spark, data_dir))
-    return valid
+    """Load uploads that weren't loaded before; returns all valid records that the store holds."""
+    store = tables.table_path(spark, "uploads", data_dir)
+    ingest.ingest_uploads(read_table(spark, data_dir, "metadata_uploads"), _aliases(spark, data_dir), store)
+    return ingest.loaded_records(spark, store)
 
 
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,15 @@ from tracklang.functions import text as T
 from tracklang.operators import bayes, features
 from tracklang.operators.corpus import clean_corpus, missing_to_null
 from tracklang.operators.submissions import canonical_language
+from tracklang.session import shared_dir
 from tracklang.settings import NEGATIVE_LANGUAGE, POSITIVE_LANGUAGE, SOURCE_FIELDS, TEXT_FIELDS
 
 
 def train_language_model(corpus: DataFrame) -> bayes.NaiveBayesModel:
     """All-fields Naive Bayes trained on every cleaned row (no holdout)."""
-    cleaned = clean_corpus(corpus).withColumn("split", F.lit("train"))
+    # Stored, since the terms, the class sizes and the vocabulary are each counted from it.
+    shared_dir(corpus.sparkSession)
+    cleaned = clean_corpus(corpus).withColumn("split", F.lit("train")).checkpoint()
     rows = features.with_terms(cleaned.select("row_id", "label", "split", *TEXT_FIELDS), TEXT_FIELDS)
     counts = features.explode_terms(rows, keep=("row_id", "label", "split"))
     return bayes.fit(counts, rows.select("row_id", "label", "split"), vocabulary="train")
@@ -51,13 +54,13 @@ def predict_language(model: bayes.NaiveBayesModel, df: DataFrame, key: str, keep
     return scored.withColumn("predicted_language", lang).withColumn("score_margin", F.col("score_1") - F.col("score_0"))
 
 
-def score_current(model: bayes.NaiveBayesModel, current: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Scored current tracks: key, submission, user, declared and predicted language, mismatch flag."""
-    pred = predict_language(model, current, "submission_id", keep=("release_id", "track_no", "user_id", "declared_language"))
+def score_current(model: bayes.NaiveBayesModel, current: DataFrame, aliases: DataFrame, keep=()) -> DataFrame:
+    """Scored current tracks: key, submission, user, declared and predicted language, mismatch flag, then ``keep``."""
+    pred = predict_language(model, current, "submission_id", keep=("release_id", "track_no", "user_id", "declared_language", *keep))
     declared = canonical_language(F.col("declared_language"), aliases, pred)
     mismatch = ~F.coalesce(F.col("declared") == F.col("predicted_language"), F.lit(False))
     return declared.select(
-        "release_id", "track_no", "submission_id", "user_id", "declared", "predicted_language", mismatch.alias("mismatch")
+        "release_id", "track_no", "submission_id", "user_id", "declared", "predicted_language", mismatch.alias("mismatch"), *keep
     )
 
 

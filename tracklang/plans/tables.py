@@ -21,19 +21,23 @@ from pyspark.sql import functions as F
 from tracklang.session import shared_dir
 
 
+def _version_at(now: datetime) -> str:
+    return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
 def write_version(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     now = datetime.now(timezone.utc)
-    version = now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    version = _version_at(now)
     df.write.parquet(f"{path.rstrip('/')}/{version}")
     spark.createDataFrame([(version, now)], "version string, saved_at timestamp").write.mode("append").parquet(f"{path.rstrip('/')}/_versions")
     return version
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none; any other fault is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -53,6 +57,29 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(f"{path.rstrip('/')}/{version}")
 
 
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Replace those buckets of the table at ``path`` that ``df`` (with an int column ``bucket``) has rows of.
+
+    The rows are written beside the old ones; appending to ``<path>/_buckets``
+    which buckets the new version holds then makes all of them current at once.
+    """
+    version = _version_at(datetime.now(timezone.utc))
+    target = f"{path}/rows/version={version}"
+    df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
+    held = df.sparkSession.read.schema(df.schema).parquet(target).select("bucket").distinct()
+    if not held.isEmpty():
+        held.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/_buckets")
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of a table written by ``write_buckets``, with their ``bucket``; None if there are none."""
+    held = read_if_exists(spark, f"{path}/_buckets", "bucket int, version string")
+    if held is None:
+        return None
+    newest = held.groupBy("bucket").agg(F.max("version").alias("version"))
+    return spark.read.parquet(f"{path}/rows").join(newest, ["bucket", "version"], "left_semi").drop("version")
+
+
 def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """Location of a job's persistent table in the shared folder, one per input folder."""
     place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
