@@ -81,6 +81,12 @@ def approx_knn_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K
     return neighbors.knn_predict(neighbors.approx_knn_join(rows, k), rows)
 
 
+def approx_knn_quality(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
+    """The approximate neighbours of all test rows measured against the exact ones."""
+    rows = featurize(split_rows, fields).rows
+    return metrics.neighbor_quality(neighbors.knn_join(rows, k, fields=fields), neighbors.approx_knn_join(rows, k))
+
+
 def predictions(split_rows: DataFrame, model: str, feature_set: str) -> DataFrame:
     fields = FEATURE_SETS[feature_set]
     if model == "naive_bayes":

@@ -233,6 +233,11 @@ def approx_knn_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(X.approx_knn_predictions(_split(spark, data_dir), TEXT_FIELDS))
 
 
+def knn_neighbor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the approximate search finds the exact neighbours, and how much farther away its own are."""
+    return X.approx_knn_quality(_split(spark, data_dir))
+
+
 def nb_train_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(X.nb_predictions(_split(spark, data_dir), TEXT_FIELDS, vocabulary="train"))
 
