@@ -111,6 +111,27 @@ def test_repeated_passages_go(docs, empty):
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns and line_dedup.clean_documents(empty).count() == 0
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    """Lines of all lengths, copied in pieces: a line goes if any run of 50 words around it occurs earlier."""
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    copied = "\n".join([line("a", 10), line("b", 22), line("c", 93), line("d", 3)])
+    random = Random(3)
+    stock = [line(f"s{i}x", n) for i, n in enumerate((0, 1, 3, 8, 20, 30, 45, 60))]
+    texts = [copied, copied, *("\n".join(random.choice(stock) for _ in range(random.randrange(1, 9))) for _ in range(60))]
+    split = [t.split("\n") for t in texts]
+    seen, expected = set(), []
+    for lines in split:
+        gone = set()
+        for a in range(len(lines)):
+            runs = [tuple(lines[a:b]) for b in range(a + 1, len(lines) + 1)]
+            gone |= {a + i for r in runs if r in seen and sum(len(x.split()) for x in r) >= 50 for i in range(len(r))}
+            seen.update(runs)
+        expected.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.clean_documents(rows).collect()}
+    assert got[1] == "" and [got[i] for i in range(len(texts))] == expected
+
+
 def test_near_duplicates(docs, empty):
     sets = []
     for _, t, _ in ROWS:

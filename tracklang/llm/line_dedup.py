@@ -35,23 +35,30 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     return freeze(suffixes.join(ranks, keys).drop(*keys).withColumnRenamed("new", "rank"))
 
 
-def _passage_lengths(lines: DataFrame, min_words: int) -> DataFrame:
-    """(doc, line, length): the fewest lines from here that hold ``min_words`` words, where repeated lines last that long.
-
-    Each line asks for the first line that begins min_words further on; going
-    through lines and questions backwards, that is the last line passed.
+def _passages(lines: DataFrame, min_words: int) -> DataFrame:
+    """(doc, line, length): the shortest passages of ``min_words`` words that begin or end at each line, where repeated lines last that long.
+
+    Every line of a longer repeated run lies in such a passage of that run, so
+    together they cover it from its first line to its last.  Each line asks for
+    the first line that ends min_words further on; going through lines and
+    questions backwards, that is the last line passed.  The same question on
+    negated places finds the passages that end at a line.
     """
     order = Window.partitionBy("doc").orderBy("line")
     section = lines.withColumn("section", F.col("line") - F.row_number().over(order))
     so_far = F.sum("words").over(Window.partitionBy("doc", "section").orderBy("line"))
     ends = section.withColumn("end", so_far).withColumn("start", F.col("end") - F.col("words"))
     # A line is an answer by its end and asks by its start.
-    answer = F.struct(F.col("end").alias("at"), F.lit(None).cast("int").alias("asks"), F.col("line").alias("last"))
-    question = F.struct((F.col("start") + min_words).alias("at"), F.col("line").alias("asks"), F.lit(None).cast("int").alias("last"))
-    events = ends.select("doc", "section", F.explode(F.when(F.col("words") > 0, F.array(answer, question)).otherwise(F.array(answer))).alias("e")).select("doc", "section", "e.*")
-    backwards = Window.partitionBy("doc", "section").orderBy(F.col("at").desc(), F.col("asks").isNotNull())
+    answer = lambda end, line: (end.alias("at"), F.lit(None).cast("int").alias("asks"), line.alias("last"))
+    question = lambda start, line: ((start + min_words).alias("at"), line.alias("asks"), F.lit(None).cast("int").alias("last"))
+    start, end, line = F.col("start"), F.col("end"), F.col("line")
+    ways = [(F.lit(False).alias("back"), start, end, line), (F.lit(True).alias("back"), -end, -start, -line)]
+    both = F.array(*(F.struct(back, *e) for back, s, t, x in ways for e in (answer(t, x), question(s, x))))
+    events = ends.select("doc", "section", F.explode(both).alias("e")).select("doc", "section", "e.*")
+    backwards = Window.partitionBy("doc", "section", "back").orderBy(F.col("at").desc(), F.col("asks").isNotNull())
     found = events.withColumn("last", F.min("last").over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
-    return found.filter("asks is not null and last is not null").select("doc", F.col("asks").alias("line"), (F.col("last") - F.col("asks") + 1).alias("length"))
+    first = F.when(F.col("back"), -F.col("last")).otherwise(F.col("asks"))
+    return found.filter("asks is not null and last is not null").select("doc", first.alias("line"), (F.col("last") - F.col("asks") + 1).alias("length")).distinct()
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -67,7 +74,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = freeze(whole.select("doc", "doc_id", F.posexplode("parts").alias("line", "part")).select("doc", "doc_id", "line", "part.*"))
 
     level = _ranked(lines, ["id"])
-    lengths = freeze(_passage_lengths(level.select("doc", "line", "words"), min_words))
+    lengths = freeze(_passages(level.select("doc", "line", "words"), min_words))
     longest = lengths.agg(F.max("length")).first()[0] or 0
     passages, size = [], 1
     while size <= longest:
