@@ -59,6 +59,15 @@ def test_quality_measures(docs, empty):
     assert quality.keep_good(docs).columns == docs.columns and quality.keep_good(empty).count() == 0
 
 
+def test_repeated_lines_count_by_their_text(spark):
+    """A long text between two equal short lines stays; a text that is mostly one repeated line goes."""
+    prose = " ".join(f"the word{i} of text{i}" for i in range(40))
+    texts = [f"Read more\n{prose}\nRead more", "\n".join([prose, prose, "one", "two", "three", "four"])]
+    got = quality.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r["failed"] for r in got] == [[], ["duplicate_lines"]] and got[0]["kept"]
+    assert [r["dup_line_chars"] for r in got] == [len("Read more"), len(prose)]
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix_documents(docs).collect()
     total = sum(len(re.findall(WORD, t or "")) for _, t, _ in ROWS)

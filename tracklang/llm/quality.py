@@ -31,7 +31,7 @@ PROSE_RULES = (
     Rule("word_length", "word_chars", "n_words", 3, 10),
     Rule("symbols", "n_symbols", "n_words", None, 0.1),
     Rule("stop_words", "n_stop_words", "n_words", 0.02, None),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", None, 0.3),
+    Rule("duplicate_lines", "dup_line_chars", "line_chars", None, 0.3),
     Rule("capitals", "n_capitals", "word_chars", None, 0.3),
 )
 
@@ -75,6 +75,7 @@ def measure(docs: DataFrame, text: str = "text", stop_words: tuple[str, ...] = S
     at = lambda i: F.get("words", i)
     window = lambda i: F.struct(F.xxhash64(at(i), at(i + 1), at(i + 2)).alias("h"), i.alias("at"))
     n = F.size("words")
+    line_chars = F.length(F.array_join("lines", ""))
     windows = F.when(n >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), window)))
     ordered = split.withColumn("windows", windows)
     near = lambda i: F.get("windows", i)["h"]
@@ -86,7 +87,8 @@ def measure(docs: DataFrame, text: str = "text", stop_words: tuple[str, ...] = S
         "n_symbols": F.regexp_count("body", F.lit(SYMBOLS)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words("found"),
-        "n_lines": F.size("lines"),
+        "line_chars": line_chars,
+        "dup_line_chars": line_chars - F.length(F.array_join(F.array_distinct("lines"), "")),
         "n_capitals": F.regexp_count("body", F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words))),
     }
@@ -106,7 +108,7 @@ def judge(measured: DataFrame, base: tuple[Rule, ...] = BASE_RULES, rules: tuple
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Every document's measures and verdict."""
-    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "dup_line_chars", "n_repeat_words", "base_failed", "kept", "failed")
     return judge(measure(docs)).select("row.doc_id", *columns)
 
 
