@@ -180,6 +180,18 @@ def test_licences(docs, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_long_licences_are_known_as_whole_texts(spark):
+    from importlib.resources import files
+
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [files("tracklang.llm").joinpath("licence_files", f"{n}.txt").read_text("utf-8") for n in names]
+    # Without the advice on how to apply it, with other links, and with one word changed.
+    gpl = texts[names.index("GPL-3.0")]
+    texts += [gpl.split("How to Apply These Terms")[0], gpl.replace("https://", "http://"), gpl.replace("copyleft", "copyright", 1)]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).filter("line_no is null").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == list(enumerate([*names, "GPL-3.0", "GPL-3.0"]))
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.org/x", "http://example.org/es/1", "http://b.com/de/", "http://bad.net/1", "http://good.net", None, "none"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")

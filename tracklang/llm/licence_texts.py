@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
 OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
@@ -85,8 +87,24 @@ NAMES = {
 NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This software is released under {}.")
 
 
+# The terms of a licence end here; what follows explains how to apply it and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) for the licences kept as files, in the forms in which they are handed on."""
+    found = []
+    for file in files("tracklang.llm").joinpath("licence_files").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        for form in {text, terms + end, terms}:
+            links = {form, form.replace("https://", "http://"), form.replace("http://", "https://")}
+            found += [(file.name.removesuffix(".txt"), x) for x in links]
+    return found
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(SPDX identifier, text) for every full text and every notice."""
-    full = [(name, text) for name, texts in FULL_TEXTS.items() for text in texts]
+    full = [(name, text) for name, texts in FULL_TEXTS.items() for text in texts] + long_texts()
     short = [(name, f"SPDX-License-Identifier: {name}") for name in NAMES]
     return full + short + [(name, notice.format(n)) for name, names in NAMES.items() for n in names for notice in NOTICES]
