@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import brute
-from tracklang.operators import metrics
+from tracklang.operators import metrics, neighbors
 from tracklang.plans import jobs, scoring
 from tracklang.settings import MISSING_TOKENS
 from tracklang.sources.tables import read_corpus
@@ -69,3 +69,14 @@ def test_corpus_reports(spark, sf001):
     assert {(r["stage"], r["language"]): r["n"] for r in jobs.label_counts(spark, sf001).collect()} == want
     titles = {r["row_id"]: (None, None, r["song_name"], r["label"]) for r in clean}
     assert {r[0]: tuple(r)[1:] for r in jobs.select_features(spark, sf001, "title").collect()} == titles
+
+
+def test_approximate_neighbours_in_a_crowded_group(spark):
+    """Rows that share most terms: each query still finds the one training row equal to it."""
+    rows = []
+    for i in range(600):
+        terms = [("song_name", f"common{j}", 1) for j in range(10)] + [("song_name", f"own{i}", 1)]
+        rows += [(i, 0, "train", terms, 11), (1000 + i, 0, "test", terms, 11)]
+    table = spark.createDataFrame(rows, "row_id bigint, label bigint, split string, terms array<struct<field: string, term: string, n: bigint>>, norm2 bigint")
+    got = neighbors.approx_knn_join(table, k=1).collect()
+    assert {r["row_id"]: (r["neighbor_id"], r["dist2"]) for r in got} == {1000 + i: (i, 0) for i in range(600)}
