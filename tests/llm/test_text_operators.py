@@ -200,6 +200,16 @@ def test_url_rules(spark):
     assert [(r["rule"], r["verdict"]) for r in got] == [("org/", "allow"), ("example.org/es/", "block"), ("com/de/", "block"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow")]
 
 
+def test_block_list_from_a_file(spark, tmp_path):
+    from tracklang.llm import queries
+
+    pages = [(1, "http://www.new-spam.test/a"), (2, "http://fine.test/"), (3, "http://spam-farm.example.net/")]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    (tmp_path / "blocked.txt").write_text("new-spam.test\n\n")
+    got = queries.url_verdicts(spark, str(tmp_path), str(tmp_path / "blocked.txt")).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got] == ["block", "allow", "allow"]
+
+
 def test_archive_round_trip_with_records_inside_payloads(spark):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
     html = ["<p>é</p>", inner, "x" + inner + "y", None, inner, "WARC/1.1\r\n" * 3]

@@ -23,9 +23,16 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.find_licences(read_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's URL judged by rules for hosts and paths, and by a list of blocked sites."""
-    names = spark.createDataFrame([(f"{n}.{e}",) for n in url_filter.BLOCKED_NAMES for e in url_filter.BLOCKED_ENDINGS], "key string")
+def url_verdicts(spark: SparkSession, data_dir: str, block_list: str | None = None) -> DataFrame:
+    """Every page's URL judged by rules for hosts and paths, and by a list of blocked sites.
+
+    ``block_list`` names text files with one host, or host and path, a line;
+    without it a short example list is used.
+    """
+    if block_list is None:
+        names = spark.createDataFrame([(f"{n}.{e}",) for n in url_filter.BLOCKED_NAMES for e in url_filter.BLOCKED_ENDINGS], "key string")
+    else:
+        names = spark.read.text(block_list).selectExpr("trim(value) AS key").filter("key != ''")
     return url_filter.filter_urls(read_table(spark, data_dir, "pages"), list(URL_RULES), names)
 
 

@@ -23,7 +23,7 @@ BITMAP_BITS = 32768
 # A list whose first filter would be larger than this is looked up by a join instead.
 MAX_FILTER_BYTES = 64 << 20
 
-# Sites that sell by spam or only hold links, under whichever ending they are registered.
+# An example block list, for callers that name none: sites that sell by spam or only hold links.
 BLOCKED_NAMES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 BLOCKED_ENDINGS = ("example.com", "example.net", "example.org")
 
