@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklang.llm import exact_dedup, licences, line_dedup, mixing, near_dedup, packing, quality, token_counts, url_filter, warc
+from tracklang.llm import (
+    collocations,
+    exact_dedup,
+    licences,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    token_counts,
+    url_filter,
+    vector_codes,
+    warc,
+)
 from tracklang.sources.tables import read_table
 
 URL_RULES = (
@@ -75,3 +88,13 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each context limit would keep of the documents, in tokens and in whole documents."""
     return token_counts.context_limits(token_counts.length_histogram(read_table(spark, data_dir, "documents")))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight parts, and how far the code is from it."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
