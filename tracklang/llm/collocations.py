@@ -25,8 +25,8 @@ MIN_COUNT = 100
 TOP = 2000
 NO_LANGUAGE = "und"
 
-# Buckets of the table that tells rare words and pairs, in parts of 2**16: 16 MB of bits whatever the corpus.
-# With a larger corpus more rare pairs share a bucket with others, so fewer windows are cut short; the result stays.
+# Buckets of a table that tells rare words and runs, in parts of 2**16: 16 MB of bits whatever the corpus.
+# With a larger corpus more rare runs share a bucket with others, so fewer windows are cut short; the result stays.
 BUCKET_BITS = 27
 PART = 1 << 16
 
@@ -59,26 +59,50 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray, np.
     return words.indices.to_numpy(), words.dictionary, doc, goes_on
 
 
-def _buckets(batch: pa.RecordBatch, codes: np.ndarray, words: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, and for it and the next one, a bucket that equal words and pairs of one language share everywhere."""
-    hashed = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)[codes]
-    lang = batch.column("lang").dictionary_encode()
-    alone = hashed * np.uint64(0x9E3779B97F4A7C15) + pd.util.hash_array(lang.dictionary.to_numpy(zero_copy_only=False), categorize=False)[lang.indices.to_numpy()[doc]]
-    spread = lambda x: ((x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)) >> np.uint64(64 - BUCKET_BITS)
-    return spread(alone), spread(alone * np.uint64(0xBF58476D1CE4E5B9) + np.roll(hashed, -1))
+class _Runs:
+    """The words of a batch, and which runs of one to three words from each place on may be frequent."""
 
+    def __init__(self, batch: pa.RecordBatch, tables: list) -> None:
+        self.codes, self.words, self.doc, self.goes_on = _words(batch)
+        hashed = pd.util.hash_array(self.words.to_numpy(zero_copy_only=False), categorize=False)[self.codes]
+        self.lang = batch.column("lang").dictionary_encode()
+        names = pd.util.hash_array(self.lang.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        # Equal runs of one language get the same bucket everywhere.
+        word = hashed * np.uint64(0x9E3779B97F4A7C15) + names[self.lang.indices.to_numpy()[self.doc]]
+        pair = word * np.uint64(0xBF58476D1CE4E5B9) + np.roll(hashed, -1)
+        spread = lambda x: ((x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)) >> np.uint64(64 - BUCKET_BITS)
+        self.word, self.pair = spread(word), spread(pair)
+        self.often, self.pairs = np.ones(len(word), bool), self.goes_on
+        if tables:
+            self.often, self.pairs = self._met(tables[0], self.word), self.goes_on & self._met(tables[0], self.pair)
+            self.triple = spread(pair * np.uint64(0xD6E8FEB86659FD93) + np.roll(hashed, -2))
+            self.triples = self.pairs & self.ahead(self.pairs, 1)
+        if len(tables) > 1:
+            self.triples &= self._met(tables[1], self.triple)
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(part, places, counts): the buckets met, one row for each part of the table."""
-    for batch in slices(batches, "text"):
-        codes, words, doc, goes_on = _words(batch)
-        word, pair = _buckets(batch, codes, words, doc)
-        found, n = np.unique(np.concatenate([word, pair[goes_on]]).astype(np.uint32), return_counts=True)
-        part = found // PART
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(found)] if len(found) else [0]
-        places, counts = (found % PART).astype("<u2"), n.astype("<u4")
-        rows = [(places[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1))], ["part", "places", "counts"])
+    def _met(self, table, bucket: np.ndarray) -> np.ndarray:
+        return (table.value[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    def ahead(self, flags: np.ndarray, n: int) -> np.ndarray:
+        """What holds ``n`` words further on; nothing does after the end."""
+        return np.append(flags[n:], np.zeros(min(n, len(flags)), bool))
+
+
+def _count_buckets(tables: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(part, places, counts): the buckets of words and pairs, or with their table those of triples; one row for each part."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            runs = _Runs(batch, tables)
+            met = runs.triple[runs.triples] if tables else np.concatenate([runs.word, runs.pair[runs.pairs]])
+            found, n = np.unique(met.astype(np.uint32), return_counts=True)
+            part = found // PART
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(found)] if len(found) else [0]
+            places, counts = (found % PART).astype("<u2"), n.astype("<u4")
+            rows = [(places[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1))], ["part", "places", "counts"])
+
+    return count
 
 
 def _frequent(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -95,9 +119,9 @@ def _frequent(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return add
 
 
-def frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
-    """The table of bits: a word or pair whose bucket has none occurs less than ``min_count`` times."""
-    counts = texts.mapInArrow(_count_buckets, "part int, places binary, counts binary")
+def frequent_buckets(texts: DataFrame, min_count: int, tables: list) -> np.ndarray:
+    """The next table of bits: a word, pair or triple whose bucket has none occurs less than ``min_count`` times."""
+    counts = texts.mapInArrow(_count_buckets(tables), "part int, places binary, counts binary")
     found = counts.repartition("part").sortWithinPartitions("part").mapInArrow(_frequent(min_count), "part int, bits binary")
     bits = np.zeros(((1 << BUCKET_BITS) // PART, PART // 8), np.uint8)
     for row in found.collect():
@@ -105,28 +129,22 @@ def frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
     return bits.ravel()
 
 
-def _count_windows(bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_windows(tables: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(lang, w1 to w5, n): windows from each word on; one that begins with a rare word is empty."""
 
-    def often(bucket: np.ndarray) -> np.ndarray:
-        return (bits.value[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            codes, words, doc, goes_on = _words(batch)
-            word, pair = _buckets(batch, codes, words, doc)
-            going, goes_on = often(word), goes_on & often(pair)
-            # Lead columns: the next words as far as the window goes on, and nothing after it.
-            columns = []
+            runs = _Runs(batch, tables)
+            # Lead columns: the next words as far as every run in the window may be frequent, and nothing after it.
+            columns, going = [], runs.often
             for i in range(MAX_WORDS):
                 if i:
-                    going = going & np.append(goes_on[i - 1 :], np.zeros(i - 1, bool))[: len(codes)]
-                columns.append(np.where(going, np.roll(codes, -i), -1).astype(np.int32))
-            table = pa.table([pc.take(batch.column("lang").dictionary_encode().indices, pa.array(doc)), *columns], ["lang", *COLUMNS])
+                    going = going & (runs.pairs if i == 1 else runs.ahead(runs.triples, i - 2))
+                columns.append(np.where(going, np.roll(runs.codes, -i), -1).astype(np.int32))
+            table = pa.table([runs.lang.indices.take(pa.array(runs.doc)), *columns], ["lang", *COLUMNS])
             table = table.group_by(["lang", *COLUMNS], use_threads=False).aggregate([([], "count_all")])
-            named = [pc.fill_null(words.take(pc.if_else(pc.equal(table[c], -1), None, table[c])).cast(pa.string()), "") for c in COLUMNS]
-            lang = batch.column("lang").dictionary_encode().dictionary.take(table["lang"])
-            yield from pa.table([lang, *named, table["count_all"]], ["lang", *COLUMNS, "n"]).to_batches()
+            named = [pc.fill_null(runs.words.take(pc.if_else(pc.equal(table[c], -1), None, table[c])).cast(pa.string()), "") for c in COLUMNS]
+            yield from pa.table([runs.lang.dictionary.take(table["lang"]), *named, table["count_all"]], ["lang", *COLUMNS, "n"]).to_batches()
 
     return count
 
@@ -135,13 +153,15 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, words, n): how often each run of up to five words occurs, for those that do ``min_count`` times.
 
     The row without words has the number of all words of the language.  A
-    window is cut where two words are rarely next to each other, as no
+    window is cut where two or three words rarely follow each other, as no
     frequent phrase goes on there.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_buckets(texts, min_count))
+    tables = []
+    for _ in ("words and pairs", "triples"):
+        tables.append(docs.sparkSession.sparkContext.broadcast(frequent_buckets(texts, min_count, tables)))
     schema = ", ".join(["lang string", *(f"{c} string" for c in COLUMNS), "n long"])
-    windows = texts.mapInArrow(_count_windows(bits), schema).groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
+    windows = texts.mapInArrow(_count_windows(tables), schema).groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
     summed = windows.rollup("lang", *COLUMNS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     # A prefix that ends in padding stands for a shorter phrase, which has its own sum.
     whole = ~F.array_contains(F.array_compact(F.array(*COLUMNS)), "")
