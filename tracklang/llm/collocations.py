@@ -36,6 +36,9 @@ BYTES[65:91] += 32
 BYTES[9] = 32
 BYTES[[10, 11, 12, 13, *b".,;:!?"]] = 10
 
+# Counted windows that a task holds to add up equal ones before it hands them on; about 100 MB.
+HELD_WINDOWS = 1_000_000
+
 COLUMNS = [f"w{i + 1}" for i in range(MAX_WORDS)]
 
 
@@ -129,10 +132,32 @@ def frequent_buckets(texts: DataFrame, min_count: int, tables: list) -> np.ndarr
     return bits.ravel()
 
 
+def _added_up(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """The same windows with equal ones of neighbouring tables added up."""
+    held, n = [], 0
+    for table in tables:
+        held.append(table)
+        n += table.num_rows
+        if n > HELD_WINDOWS:
+            held = [_sum_equal(held)]
+            n = held[0].num_rows
+            if n > HELD_WINDOWS // 2:
+                yield held[0]
+                held, n = [], 0
+    if held:
+        yield _sum_equal(held)
+
+
+def _sum_equal(tables: list[pa.Table]) -> pa.Table:
+    keys = ["lang", *COLUMNS]
+    summed = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+
 def _count_windows(tables: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(lang, w1 to w5, n): windows from each word on; one that begins with a rare word is empty."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in slices(batches, "text"):
             runs = _Runs(batch, tables)
             # Lead columns: the next words as far as every run in the window may be frequent, and nothing after it.
@@ -144,9 +169,9 @@ def _count_windows(tables: list) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             table = pa.table([runs.lang.indices.take(pa.array(runs.doc)), *columns], ["lang", *COLUMNS])
             table = table.group_by(["lang", *COLUMNS], use_threads=False).aggregate([([], "count_all")])
             named = [pc.fill_null(runs.words.take(pc.if_else(pc.equal(table[c], -1), None, table[c])).cast(pa.string()), "") for c in COLUMNS]
-            yield from pa.table([runs.lang.dictionary.take(table["lang"]), *named, table["count_all"]], ["lang", *COLUMNS, "n"]).to_batches()
+            yield pa.table([runs.lang.dictionary.take(table["lang"]), *named, table["count_all"]], ["lang", *COLUMNS, "n"])
 
-    return count
+    return lambda batches: (b for table in _added_up(windows(batches)) for b in table.to_batches())
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
