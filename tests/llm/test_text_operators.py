@@ -219,3 +219,20 @@ def test_archive_round_trip_with_records_inside_payloads(spark):
     for i, h in enumerate(html):
         raw = (h or "").encode()
         assert (got[i]["payload_bytes"], got[i]["payload_digest"]) == (len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode())
+
+
+def test_archive_keeps_pages_with_odd_urls_and_repeats(spark):
+    """Made-up URLs with line ends of all kinds and text that looks like headers."""
+    odd = ["http://a/\u2028Content-Length: 5", "http://a/\x85WARC-Type: revisit", "http://a/\r\nContent-Length: 1\r\n\r\n", "\u2029", None, "", "WARC/1.1\r\n"]
+    rows = [(i, url, "<p>one</p>" if i % 2 else f"<p>{i}</p>\r\n\r\n", "x") for i, url in enumerate(odd)] + [(None, "http://b", "<p>none</p>", "x"), (2, odd[2], "<p>again</p>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
+    got = warc.archive_pages(pages, "2026-01-01T00:00:00Z").collect()
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    expected = []
+    for i, _, html, _ in rows:
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        revisit = html == "<p>one</p>" and i != 5
+        expected.append((i, digest, len(html), "revisit" if revisit else "response", 5 if revisit else None))
+    found = [(r["page_id"], r["payload_digest"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got]
+    assert sorted(found, key=key) == sorted(expected, key=key)
+    assert warc.archive_pages(pages.limit(0), "2026-01-01T00:00:00Z").count() == 0

@@ -187,6 +187,8 @@ def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_blocks(rows):
         block, row, component = (table.column(c).to_numpy() for c in ("block", "row", "component"))
         marks = _matrix(table.column("marks"), "u1")
+        nth = np.cumsum(np.r_[0, block[1:] != block[:-1]])
+        partnered, pairs, most = np.zeros(len(row), bool), np.zeros(nth[-1] + 1, np.int64), CROWDED * np.bincount(nth)
         left, right, at, step = [], [], np.arange(len(row), dtype=np.int32), 0
         while len(at):
             step += 1
@@ -195,13 +197,13 @@ def _compare_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a = at[component[at] != component[at + step]]
             for part in np.array_split(a, len(a) // 50_000 + 1):
                 alike = part[(marks[part] == marks[part + step]).mean(axis=1) >= LIKELY]
+                partnered[alike] = partnered[alike + step] = True
+                pairs += np.bincount(nth[alike], minlength=len(pairs))
+                alike = alike[(pairs <= most)[nth[alike]]]  # the pairs of a block known to be crowded aren't needed
                 left.append(alike)
                 right.append(alike + np.int32(step))
         a, b = np.concatenate(left), np.concatenate(right)
-        nth = np.cumsum(np.r_[0, block[1:] != block[:-1]])
-        partnered = np.zeros(len(row), bool)
-        partnered[a] = partnered[b] = True
-        crowded = np.bincount(nth[a], minlength=nth[-1] + 1) > CROWDED * np.bincount(nth, partnered, nth[-1] + 1)
+        crowded = pairs > CROWDED * np.bincount(nth, partnered, nth[-1] + 1)
         named = np.flatnonzero(partnered & crowded[nth])
         a, b = a[~crowded[nth[a]]], b[~crowded[nth[a]]]
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(row[a], row[b])), pa.array(np.minimum(row[a], row[b])), pa.nulls(len(a), pa.int64())], ["a", "b", "block"])

@@ -9,6 +9,8 @@ and only those on the chain from the start of the file count.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,25 @@ END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+# Characters that some reader takes for the end of a line or of a header; URLs have them percent-encoded.
+BREAKS = "\t\n\x0b\x0c\r\x1c\x1d\x1e \x85\u2028\u2029"
+
+# Up to this many digests (about 10 MB) are sent to every task, so that no page has to move to meet them.
+BROADCAST_ROWS = 200_000
+
+
+def _to_texts(small: DataFrame) -> DataFrame:
+    """Stored rows to join with texts: broadcast if they are few."""
+    stored = freeze(small)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def _one_line(url: Column) -> Column:
+    for character in BREAKS:
+        url = F.replace(url, F.lit(character), F.lit(quote(character)))
+    return url
+
+
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base32: each 20 bits become four digits, renamed to the base32 alphabet."""
     digest = F.sha1(payload)
@@ -42,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
     rows = rows.withColumn("bytes", F.octet_length("payload")).withColumn("digest", payload_digest(F.col("payload")))
     again = F.col("bytes") >= min_revisit_bytes
     repeated = rows.filter(again).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    known = rows.join(repeated.select("digest", "stored"), "digest", "left")
+    known = rows.join(_to_texts(repeated.select("digest", "stored")), "digest", "left")
     revisit = F.col("stored").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes", F.lit(END))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("payload")))
@@ -51,7 +72,7 @@ def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _page_name(F.col("page_id"))),
         F.lit(f"WARC-Date: {date}"),
-        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20]", "%20")),
+        F.concat(F.lit("WARC-Target-URI: "), _one_line(F.col("url"))),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(revisit, F.concat(F.lit(f"WARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: "), _page_name(F.col("stored")))),
         F.lit("Content-Type: application/http;msgtype=response"),
@@ -62,7 +83,7 @@ def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
 
 
 def _header(head: Column, name: str) -> Column:
-    value = F.regexp_extract(head, rf"(?im)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1)
+    value = F.regexp_extract(head, rf"(?imd)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1)
     return F.when(value != "", value)
 
 
@@ -86,12 +107,18 @@ def _record(piece: Column) -> Column:
     )
 
 
+def _same_text(text: Column) -> Column:
+    """128 bits and the length, which only equal texts share."""
+    return F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"), F.octet_length(text).alias("n"))
+
+
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """One stored row for each place where a record might begin, in the order of each part of a file.
 
     ``bytes`` is the distance to the next such place and ``named`` the length
     the piece states for itself.  Where they agree it may be a whole record,
-    and ``record`` has its fields.
+    and ``record`` has its fields.  Texts stay in the archive; ``same`` finds
+    them there.
     """
     raw = spark.read.option("lineSep", MAGIC).text(path)
     block = F.col("_metadata.file_block_start").alias("block")
@@ -101,7 +128,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     rows = rows.withColumns({"bytes": F.octet_length("value").cast("long"), "named": named})
     store = scratch_path(spark, "archive-pieces")
     record = F.when(F.col("named") == F.col("bytes"), _record(F.col("value")))
-    rows.withColumn("record", record).write.option("compression", "zstd").parquet(store)
+    rows.withColumns({"record": record, "same": _same_text(F.col("value"))}).drop("value").write.option("compression", "zstd").parquet(store)
     return spark.read.parquet(store)
 
 
@@ -158,7 +185,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     intact = F.col("real") & (F.col("next") == F.col("follows"))
     owned = freeze(owned.select(*place, "at", F.col("owner.at").alias("start"), F.coalesce(intact, F.lit(False)).alias("intact")))
     whole = pieces.join(owned.filter("intact").select(place), place).select("record.*")
-    torn = pieces.select(*place, "value").join(owned.filter("not intact"), place)
+    torn = freeze(pieces.select(*place, "same").join(owned.filter("not intact"), place))
+    if torn.isEmpty():
+        return whole
+    texts = spark.read.option("lineSep", MAGIC).text(path).select(_same_text(F.col("value")).alias("same"), "value")
+    texts = freeze(texts.join(_to_texts(torn.select("same").distinct()), "same").groupBy("same").agg(F.first("value").alias("value")))
+    torn = torn.join(texts, "same")
     parts = F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda p: p["value"])
     joined = torn.groupBy("file", "start").agg(F.array_join(parts, MAGIC).alias("value"))  # no more than one record
     return whole.unionByName(joined.select(_record(F.col("value")).alias("record")).select("record.*"))
@@ -167,7 +199,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def archive_pages(pages: DataFrame, date: str, min_revisit_bytes: int = 0) -> DataFrame:
     """Write the pages to a new archive in the shared folder and return what reading it back finds, one row per page.
 
-    Revisits state the size and digest of the payload they refer to.
+    Revisits state the size and digest of the payload they refer to.  Rows
+    that repeat an id are records of their own; of equal payloads all rows
+    with the largest id are responses, and a null id is smaller than others.
     """
     path = scratch_path(pages.sparkSession, "archive")
     write_archive(pages, path, date, min_revisit_bytes)
