@@ -66,13 +66,13 @@ def nb_model(split_rows: DataFrame, fields=TEXT_FIELDS, vocabulary: str = "all")
 
 
 def knn_neighbors(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
-    return neighbors.knn_join(featurize(split_rows, fields).rows, k, fields=fields)
+    return neighbors.knn_join(featurize(split_rows, fields).rows, k)
 
 
 def knn_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
     """Test-row predictions of the k-NN vote: row_id, label, votes_1, prediction."""
     rows = featurize(split_rows, fields).rows
-    return neighbors.knn_predict(neighbors.knn_join(rows, k, fields=fields), rows)
+    return neighbors.knn_predict(neighbors.knn_join(rows, k), rows)
 
 
 def approx_knn_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
@@ -84,7 +84,7 @@ def approx_knn_predictions(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K
 def approx_knn_quality(split_rows: DataFrame, fields=TEXT_FIELDS, k: int = K_NEIGHBORS) -> DataFrame:
     """The approximate neighbours of all test rows measured against the exact ones."""
     rows = featurize(split_rows, fields).rows
-    return metrics.neighbor_quality(neighbors.knn_join(rows, k, fields=fields), neighbors.approx_knn_join(rows, k))
+    return metrics.neighbor_quality(neighbors.knn_join(rows, k), neighbors.approx_knn_join(rows, k))
 
 
 def predictions(split_rows: DataFrame, model: str, feature_set: str) -> DataFrame:
