@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklang.functions import text as T
@@ -66,3 +66,26 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     """Per submission, the verdict of the latest review (ties to the larger review_id)."""
     latest = reviews.groupBy("submission_id").agg(F.max(F.struct("reviewed_at", "review_id", "verdict")).alias("r"))
     return latest.select("submission_id", F.col("r.verdict").alias("verdict"))
+
+
+def declared_language_history(submissions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The periods in which each release track was declared one language, in the order of submission.
+
+    Neighbouring submissions with the same canonical language, or none, form
+    a period, which lasts until the next one begins.  Redeliveries count once,
+    and late rows take their place by ``submitted_at``, ties by submission_id.
+    """
+    subs = distinct_submissions(submissions.select("release_id", "track_no", "submission_id", "user_id", "declared_language", "submitted_at"))
+    known = canonical_language(F.col("declared_language"), aliases, subs)
+    track = Window.partitionBy("release_id", "track_no")
+    order = track.orderBy("submitted_at", "submission_id")
+    changed = (F.row_number().over(order) == 1) | ~F.col("declared").eqNullSafe(F.lag("declared").over(order))
+    marked = known.withColumn("changed", changed).withColumn("period_no", F.count_if("changed").over(order).cast("int"))
+    first = F.min(F.struct("submitted_at", "submission_id", "user_id", "declared")).alias("first")
+    periods = marked.groupBy("release_id", "track_no", "period_no").agg(first, F.count(F.lit(1)).alias("n_submissions"))
+    return periods.select(
+        "release_id", "track_no", "period_no", "first.declared", "first.user_id", "first.submission_id",
+        F.col("first.submitted_at").alias("valid_from"),
+        F.lead("first.submitted_at").over(track.orderBy("period_no")).alias("valid_to"),
+        "n_submissions",
+    )

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 import uuid
 
 from tracklang.functions import text as T
-from tracklang.operators import approx, bayes, corpus as C, features, metrics, profiling, ranking
+from tracklang.operators import approx, bayes, corpus as C, features, metrics, near_rows, profiling, ranking
 from tracklang.operators.submissions import (
     SUBMISSION_COLUMNS,
     current_submissions as current_rows,
+    declared_language_history as declared_history,
     distinct_submissions,
     late_submissions as late,
     latest_reviews,
     normalize_declared_language as normalize_declared,
 )
 from tracklang.plans import experiments as X
-from tracklang.plans import ingest, model_store, scoring, tables
+from tracklang.plans import ingest, model_store, scoring, tables, validation
 from tracklang.session import scratch_path
 from tracklang.sources.tables import read_corpus, read_source, read_table, tag_language, union_sources
 from tracklang.sources.uploads import validation_report
@@ -246,6 +247,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.compare_models(_split(spark, data_dir))
 
 
+def validate_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy with each artist in one fold, and with rows dealt singly, to see what known artists add."""
+    return validation.fold_accuracy(validation.cross_validated_predictions(X.materialize(C.clean_corpus(_corpus(spark, data_dir)))))
+
+
+def near_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows whose words are almost the same as those of others, with the group they form."""
+    cleaned = X.materialize(C.clean_corpus(_corpus(spark, data_dir)))
+    groups = near_rows.near_duplicate_groups(features.with_terms(cleaned, TEXT_FIELDS))
+    return cleaned.select("row_id", "language").join(groups, "row_id")
+
+
 # --- profiles ---------------------------------------------------------------------
 
 
@@ -421,6 +434,11 @@ def mismatch_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.review_agreement(verdicts, pred)
 
 
+def declared_language_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who declared which language for each release track, and from when to when."""
+    return declared_history(_submissions(spark, data_dir), _aliases(spark, data_dir))
+
+
 def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return late(_submissions(spark, data_dir))
 
