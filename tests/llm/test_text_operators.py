@@ -180,6 +180,17 @@ def test_licences(docs, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_are_found_as_people_paste_them(spark):
+    """The notice in the same paragraph, without a year, with several (made-up) holders, or missing."""
+    from tracklang.llm.licence_texts import FULL_TEXTS
+
+    notices = ["Copyright (c) 2020 Jane Doe ", "Copyright Jane Doe\n\n", "Copyright (c) 2019-2021 A. Smith, Copyright 2022 Example Ltd. All rights reserved. ", "© Jane\n© John\n", ""]
+    texts = [head + notice + FULL_TEXTS[name][0].replace("\n", " ") for name in ("MIT", "ISC") for notice in notices for head in ("", f"{name} License ")]
+    texts.append("Copyright Jane Doe. Permission is hereby granted to nobody.")
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).filter("line_no is null").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, "MIT" if i < 10 else "ISC") for i in range(20)]
+
+
 def test_long_licences_are_known_as_whole_texts(spark):
     from importlib.resources import files
 

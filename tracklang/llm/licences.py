@@ -19,13 +19,19 @@ EQUIVALENT = (
     ("v. ", "v"),
 )
 
+# How licences go on after the notice with the names of the holders, and such a notice, on lines of its own or not.
+OPENINGS = ("permission is hereby granted", "permission to use, copy", "redistribution and use in source")
+HOLDERS = rf"(?s)(?:copyright|\(c\)|©).{{0,2000}}?(?={'|'.join(OPENINGS)})"
+
 # Lines that only name the holder of the copyright.
 COPYRIGHT_LINE = r"(?m)^[^a-z0-9©\n]*(?:copyright *(?:\(c\)|©|[0-9]{4})|\(c\) *[0-9]{4}|©|all rights reserved).*$"
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words and numbers with single spaces between them, without copyright lines and in one spelling."""
-    out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    """Lower-case words and numbers with single spaces between them, without copyright notices and in one spelling."""
+    lower = F.lower(text)
+    opens = lower.contains(OPENINGS[0]) | lower.contains(OPENINGS[1]) | lower.contains(OPENINGS[2])
+    out = F.regexp_replace(F.when(opens, F.regexp_replace(lower, HOLDERS, "\n")).otherwise(lower), COPYRIGHT_LINE, "")
     for spelling, plain in EQUIVALENT:
         out = F.replace(out, F.lit(spelling), F.lit(plain))
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
