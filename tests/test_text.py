@@ -73,3 +73,14 @@ def test_fold_table_is_ascii():
 
 def test_trim_whitespace(spark):
     assert _one(spark, T.trim_whitespace(F.lit("\t Spanish  "))) == "Spanish"
+
+
+def test_no_letter_is_deleted(spark):
+    """Every letter of Unicode comes out as ASCII with at least one letter."""
+    import unicodedata
+
+    letters = [ch for ch in map(chr, range(0x110000)) if unicodedata.category(ch)[0] == "L" and not "\ud800" <= ch <= "\udfff"]
+    folded = spark.createDataFrame([(c,) for c in letters], "c string").select("c", T.fold_to_ascii(F.col("c")).alias("out"))
+    assert [r["c"] for r in folded.filter(~F.col("out").rlike("[A-Za-z]") | F.col("out").rlike(r"[^\x00-\x7F]")).collect()] == []
+    known = {r["c"]: r["out"] for r in folded.filter(F.col("c").isin("ॐ", "ə", "ʃ", "é", "ß")).collect()}
+    assert known == {"ॐ": "om", "ə": "e", "ʃ": "sh", "é": "e", "ß": "ss"}

@@ -34,6 +34,13 @@ LETTER_NAMES = {
     "KRA": "q",
     "LONG S": "s",
     "IJ": "ij",
+    "SCHWA": "e",
+    "OPEN E": "e",
+    "OPEN O": "o",
+    "ALPHA": "a",
+    "ESH": "sh",
+    "EZH": "zh",
+    "GAMMA": "g",
 }
 
 # Punctuation and symbols outside the letter rule, with their ASCII form:
@@ -141,6 +148,11 @@ def fold_table() -> dict[str, str]:
         base = unicodedata.normalize("NFKD", ch)
         if unicodedata.category(ch) != "Cn" and base.isascii() and base != ch:
             table[ch] = base
+    table["ॐ"] = "om"
+    # No letter is deleted, or a title of such letters alone would be empty.
+    for ch, out in table.items():
+        if unicodedata.category(ch)[0] == "L" and not any(c.isalpha() for c in out):
+            table[ch] = _first_letter(ch) or "x"
     table.update(SYMBOLS)
     # Combining marks left over from decomposed input are dropped.
     for cp in range(0x0300, 0x0370):

@@ -65,7 +65,7 @@ def fold_to_ascii(c: Column) -> Column:
     are rewritten character by character through a map literal; one
     ``translate`` then maps every other folded character to its letter or
     deletes it.  Letters without a spelling, such as Chinese ones, become "x",
-    so that a title never vanishes; other characters outside ASCII are removed.  ASCII values
+    so that a title never vanishes, also where Java doesn't know the letter yet; other characters outside ASCII are removed.  ASCII values
     skip all of it through an ``rlike`` guard.  The expression stays small,
     so the stage keeps whole-stage code generation.
     """
@@ -75,7 +75,7 @@ def fold_to_ascii(c: Column) -> Column:
     expanded = F.array_join(F.transform(chars, lambda ch: F.coalesce(F.element_at(table, ch), ch)), "")
     every = "".join(ch for ch, _ in expansions)
     out = F.when(contains_any(c, every), expanded).otherwise(c)
-    out = F.regexp_replace(F.translate(out, sources, targets), r"[\p{L}&&[^\x00-\x7F]]", "x")
+    out = F.regexp_replace(F.translate(out, sources, targets), r"[\p{L}\p{Cn}&&[^\x00-\x7F]]", "x")
     out = F.regexp_replace(out, NON_ASCII, "")
     return F.when(c.rlike(NON_ASCII), out).otherwise(c)
 
