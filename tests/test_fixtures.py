@@ -90,9 +90,9 @@ def test_naive_bayes_case(spark, query, p1, pred):
 def test_neighbour_case(spark, query, expected, pred):
     train = NB_ROWS + [(6, "tum", 0), (7, "y", 0)]
     rows = _title_rows(spark, train, [query])
-    got = neighbors.knn_join(rows, 5, fields=("song_name",)).orderBy("rank").collect()
+    got = neighbors.knn_join(rows, 5).orderBy("rank").collect()
     assert [(r["neighbor_id"], r["dist2"]) for r in got] == expected
-    assert neighbors.knn_predict(neighbors.knn_join(rows, 5, fields=("song_name",)), rows).first()["prediction"] == pred
+    assert neighbors.knn_predict(neighbors.knn_join(rows, 5), rows).first()["prediction"] == pred
 
 
 def test_metrics_case(spark):
