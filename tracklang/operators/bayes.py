@@ -111,13 +111,15 @@ def _with_scores(model: NaiveBayesModel, df: DataFrame) -> DataFrame:
     return out.drop("_len", "_s0", "_s1")
 
 
-def score_rows(model: NaiveBayesModel, rows: DataFrame, keys) -> DataFrame:
+def score_rows(model: NaiveBayesModel, rows: DataFrame, keys, count_terms: bool = False) -> DataFrame:
     """Score rows carrying a ``terms`` array; returns ``keys`` plus score_0, score_1 and prediction.
 
     Each row's terms are exploded (a token-less row keeps one empty entry),
     left-joined to the vocabulary on (field, term) and summed back per row
     in one grouped aggregation keyed by ``keys`` (which must identify the
     row), so every row is scored without joining the result back to it.
+    ``count_terms`` adds ``n_terms``, the row's tokens, and ``n_known``, those
+    of them that the vocabulary holds.
     """
     keys = list(keys)
     exploded = rows.select(*keys, F.explode_outer("terms").alias("_t")).select(
@@ -125,9 +127,11 @@ def score_rows(model: NaiveBayesModel, rows: DataFrame, keys) -> DataFrame:
     )
     matched = exploded.join(model.terms, ["field", "term"], "left")
     known = F.col("n_0").isNotNull()
+    sizes = {"n_terms": F.col("n"), "n_known": F.when(known, F.col("n"))} if count_terms else {}
     per_row = matched.groupBy(*keys).agg(
         F.sum(F.when(known, F.col("n"))).alias("_len"),
         *[F.sum(F.when(known, F.col("n") * F.ln(F.col(f"n_{c}") + 1))).alias(f"_s{c}") for c in LABELS],
+        *[F.coalesce(F.sum(size), F.lit(0)).alias(name) for name, size in sizes.items()],
     )
     return _with_scores(model, per_row)
 

@@ -25,7 +25,7 @@ from tracklang.operators.submissions import (
     normalize_declared_language as normalize_declared,
 )
 from tracklang.plans import experiments as X
-from tracklang.plans import ingest, model_store, scoring, tables, validation
+from tracklang.plans import ingest, model_store, reviews, scoring, tables, validation
 from tracklang.session import scratch_path
 from tracklang.sources.tables import read_corpus, read_source, read_table, tag_language, union_sources
 from tracklang.sources.uploads import validation_report
@@ -324,10 +324,13 @@ def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "language_aliases")
 
 
-def corpus_state(spark: SparkSession, data_dir: str) -> str:
-    """Changes whenever a file of the labelled corpus is added, removed or written again; reads no column."""
+CORPUS_TABLES = tuple(t for t, _ in SOURCES)
+
+
+def corpus_state(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = CORPUS_TABLES) -> str:
+    """Changes whenever a file of the tables is added, removed or written again; reads no column."""
     names = ("file_path", "file_size", "file_modification_time")
-    parts = [read_table(spark, data_dir, t).select(*(f"_metadata.{n}" for n in names)) for t, _ in SOURCES]
+    parts = [read_table(spark, data_dir, t).select(*(f"_metadata.{n}" for n in names)) for t in sources]
     files = union_sources(*parts).distinct()
     return str(files.agg(F.sum(F.xxhash64(*names).cast("decimal(38,0)"))).first()[0])
 
@@ -434,6 +437,78 @@ def mismatch_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.review_agreement(verdicts, pred)
 
 
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "language_reviews")
+
+
+# Tables that the retrained model learns from.
+REVIEWED_TABLES = (*CORPUS_TABLES, "track_submissions", "language_reviews")
+
+RETRAINED_DIR = "retrained_model"
+PUBLISHED_DIR = "published_model"
+
+
+def _reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.materialize(reviews.reviewed_submissions(_submissions(spark, data_dir), _reviews(spark, data_dir)))
+
+
+def _retrain_and_save(spark: SparkSession, data_dir: str, reviewed: DataFrame) -> bayes.NaiveBayesModel:
+    path = tables.table_path(spark, RETRAINED_DIR, data_dir)
+    state = corpus_state(spark, data_dir, REVIEWED_TABLES)
+    model = scoring.train_language_model(_corpus(spark, data_dir), reviewed.filter("split = 'train'"))
+    version = model_store.save_model(model, path, model_store.cleaning_settings() | {"corpus_state": state})
+    return model_store.load_model(spark, path, version)
+
+
+def retrained_model(spark: SparkSession, data_dir: str) -> bayes.NaiveBayesModel:
+    """The newest saved model that learned from reviews; trained first if there is none or its input has changed."""
+    path = tables.table_path(spark, RETRAINED_DIR, data_dir)
+    version = model_store.latest_version(spark, path)
+    if version and model_store.load_settings(spark, path, version)["corpus_state"] == corpus_state(spark, data_dir, REVIEWED_TABLES):
+        return model_store.load_model(spark, path, version)
+    return _retrain_and_save(spark, data_dir, _reviewed(spark, data_dir))
+
+
+def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a second model with reviewers' verdicts added, and publish the one that is better on held-out reviews.
+
+    The better model is saved under a name of its own; the current model stays as it was.
+    """
+    reviewed = _reviewed(spark, data_dir)
+    models = {"current": saved_model(spark, data_dir), "retrained": _retrain_and_save(spark, data_dir, reviewed)}
+    scores = {name: reviews.accuracy_on_reviews(model, reviewed.filter("split = 'test'")) for name, model in models.items()}
+    better = "retrained" if (scores["retrained"][1] or 0) > (scores["current"][1] or 0) else "current"
+    model_store.save_model(models[better], tables.table_path(spark, PUBLISHED_DIR, data_dir))
+    learned = {name: model.scalars()["n_rows_0"] + model.scalars()["n_rows_1"] for name, model in models.items()}
+    rows = [(name, learned[name], *scores[name], name == better) for name in models]
+    return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, accuracy double, published boolean")
+
+
+def preview_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases that would change language if the retrained model replaced the current one."""
+    current, aliases = current_rows(_submissions(spark, data_dir)), _aliases(spark, data_dir)
+    models = saved_model(spark, data_dir), retrained_model(spark, data_dir)
+    scored = [X.materialize(scoring.score_current(model, current, aliases)) for model in models]
+    return reviews.changed_releases(*scored, scoring.release_language_vote)
+
+
+def settle_release_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle each release's language for delivery; releases in dispute are written apart, for review.
+
+    Both parts appear at once, as folders ``outcome=settled`` and ``outcome=held`` of one version.
+    """
+    settled = reviews.settle_releases(release_language_vote(spark, data_dir), _submissions(spark, data_dir), _reviews(spark, data_dir))
+    rows = settled.withColumn("outcome", F.when(F.col("status") == "held", "held").otherwise("settled"))
+    path = tables.table_path(spark, "settled_releases", data_dir)
+    version = tables.write_version(rows, path, apart="outcome")
+    return spark.read.schema(rows.schema).parquet(f"{path}/{version}").drop("outcome")
+
+
+def model_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week: words that the saved model doesn't know, its predictions, and its accuracy on reviewed tracks."""
+    return reviews.fit_by_week(saved_model(spark, data_dir), _submissions(spark, data_dir), _reviews(spark, data_dir))
+
+
 def declared_language_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who declared which language for each release track, and from when to when."""
     return declared_history(_submissions(spark, data_dir), _aliases(spark, data_dir))

@@ -19,11 +19,18 @@ from tracklang.session import shared_dir
 from tracklang.settings import NEGATIVE_LANGUAGE, POSITIVE_LANGUAGE, SOURCE_FIELDS, TEXT_FIELDS
 
 
-def train_language_model(corpus: DataFrame) -> bayes.NaiveBayesModel:
-    """All-fields Naive Bayes trained on every cleaned row (no holdout)."""
+def train_language_model(corpus: DataFrame, reviewed: DataFrame | None = None) -> bayes.NaiveBayesModel:
+    """All-fields Naive Bayes trained on every cleaned row (no holdout).
+
+    ``reviewed`` adds submissions (submission_id, raw text fields, label), each
+    read as it would be for scoring.
+    """
+    texts = clean_corpus(corpus).select("row_id", "label", *TEXT_FIELDS)
+    if reviewed is not None:
+        texts = texts.unionByName(scoring_text(reviewed).select(F.col("submission_id").alias("row_id"), "label", *TEXT_FIELDS))
     # Stored, since the terms, the class sizes and the vocabulary are each counted from it.
     shared_dir(corpus.sparkSession)
-    cleaned = clean_corpus(corpus).withColumn("split", F.lit("train")).checkpoint()
+    cleaned = texts.withColumn("split", F.lit("train")).checkpoint()
     rows = features.with_terms(cleaned.select("row_id", "label", "split", *TEXT_FIELDS), TEXT_FIELDS)
     counts = features.explode_terms(rows, keep=("row_id", "label", "split"))
     return bayes.fit(counts, rows.select("row_id", "label", "split"), vocabulary="train")
@@ -41,15 +48,15 @@ def scoring_text(df: DataFrame) -> DataFrame:
     return out.withColumn("release_name", T.strip_volume_suffix(F.col("release_name")))
 
 
-def predict_language(model: bayes.NaiveBayesModel, df: DataFrame, key: str, keep=()) -> DataFrame:
+def predict_language(model: bayes.NaiveBayesModel, df: DataFrame, key: str, keep=(), count_terms: bool = False) -> DataFrame:
     """Add predicted_language, score_margin (Spanish minus Hindi score) and the raw scores.
 
     ``df`` must have one row per ``key`` and the three raw text fields;
-    columns named in ``keep`` are carried through.
+    columns named in ``keep`` are carried through.  ``count_terms`` is that of ``bayes.score_rows``.
     """
     clean = scoring_text(df)
     rows = features.with_terms(clean.select(key, *keep, *TEXT_FIELDS), TEXT_FIELDS)
-    scored = bayes.score_rows(model, rows, [key, *keep])
+    scored = bayes.score_rows(model, rows, [key, *keep], count_terms)
     lang = F.when(F.col("prediction") == 1, F.lit(POSITIVE_LANGUAGE)).otherwise(F.lit(NEGATIVE_LANGUAGE))
     return scored.withColumn("predicted_language", lang).withColumn("score_margin", F.col("score_1") - F.col("score_0"))
 

@@ -25,11 +25,12 @@ def _version_at(now: datetime) -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def write_version(df: DataFrame, path: str, apart: str | None = None) -> str:
+    """Write and publish a version; the values of column ``apart`` get a folder each, published together."""
     spark = df.sparkSession
     now = datetime.now(timezone.utc)
     version = _version_at(now)
-    df.write.parquet(f"{path.rstrip('/')}/{version}")
+    df.write.partitionBy(*([apart] if apart else [])).parquet(f"{path.rstrip('/')}/{version}")
     spark.createDataFrame([(version, now)], "version string, saved_at timestamp").write.mode("append").parquet(f"{path.rstrip('/')}/_versions")
     return version
 
