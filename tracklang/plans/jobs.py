@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import uuid
 
 from tracklang.functions import text as T
-from tracklang.operators import approx, bayes, corpus as C, features, metrics, near_rows, profiling, ranking
+from tracklang.operators import approx, bayes, corpus as C, features, metrics, near_rows, profiling, ranking, release_checks
 from tracklang.operators.submissions import (
     SUBMISSION_COLUMNS,
     current_submissions as current_rows,
@@ -504,6 +504,23 @@ def settle_release_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{path}/{version}").drop("outcome")
 
 
+def explain_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that decided each prediction that disputes a declared language, as evidence for user and reviewer."""
+    model, current = saved_model(spark, data_dir), current_rows(_submissions(spark, data_dir))
+    disputed = scoring.score_current(model, current, _aliases(spark, data_dir)).filter("mismatch").select("submission_id", "predicted_language")
+    return reviews.deciding_terms(model, X.materialize(current.join(disputed, "submission_id")))
+
+
+def check_release_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What submitters must complete or correct in their current tracks before delivery."""
+    return release_checks.release_problems(current_rows(_submissions(spark, data_dir)), _aliases(spark, data_dir))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue tracks that are probably filed under the wrong language."""
+    return validation.suspect_labels(C.clean_corpus(_corpus(spark, data_dir)))
+
+
 def model_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week: words that the saved model doesn't know, its predictions, and its accuracy on reviewed tracks."""
     return reviews.fit_by_week(saved_model(spark, data_dir), _submissions(spark, data_dir), _reviews(spark, data_dir))
@@ -528,5 +545,15 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.loaded_records(spark, store)
 
 
+def screen_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each upload's declared language with its tracks; those to correct are in the folder ``to_correct=true``."""
+    uploads = read_table(spark, data_dir, "metadata_uploads")
+    screened = reviews.screen_uploads(saved_model(spark, data_dir), uploads, _aliases(spark, data_dir))
+    rows = screened.withColumn("to_correct", F.col("status").isin("disputed", "undeclared"))
+    path = tables.table_path(spark, "screened_uploads", data_dir)
+    version = tables.write_version(rows, path, apart="to_correct")
+    return spark.read.schema(rows.schema).parquet(f"{path}/{version}").drop("to_correct")
+
+
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_report(read_table(spark, data_dir, "metadata_uploads"))

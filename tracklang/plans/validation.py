@@ -85,3 +85,39 @@ def fold_accuracy(predictions: DataFrame) -> DataFrame:
     """features, grouping, fold, n_test and accuracy."""
     right = F.coalesce((F.col("label") == F.col("prediction")).cast("double"), F.lit(0.0))
     return predictions.groupBy("features", "grouping", "fold").agg(F.count(F.lit(1)).alias("n_test"), F.avg(right).alias("accuracy"))
+
+
+def suspect_labels(cleaned: DataFrame) -> DataFrame:
+    """Rows that look filed under the wrong language to a model that hasn't seen their artist.
+
+    Terms are counted once in total and once per artist; what the model of a
+    row knows is the difference.  Returns row_id, language, ``lead`` of the
+    predicted language (null if only one language is left to learn from),
+    and how many rows its release has and how many of them are suspect.
+    """
+    rows = materialize(features.with_terms(cleaned, TEXT_FIELDS).select("row_id", "language", "label", "artist_name", "release_name", "terms"))
+    of_class = lambda c, value: F.coalesce(F.sum(F.when(F.col("label") == c, value)), F.lit(0))
+    length = F.aggregate("terms", F.lit(0).cast("long"), lambda a, s: a + s["n"])
+    sizes = [of_class(c, v).alias(f"{name}_{c}") for c in LABELS for name, v in (("rows", F.lit(1)), ("tokens", length))]
+    artists = rows.groupBy("artist_name").agg(*sizes)
+    total = rows.agg(*sizes).first()
+
+    counts = features.explode_terms(rows, keep=("artist_name", "label"))
+    own = materialize(counts.groupBy("artist_name", "field", "term").agg(*(of_class(c, F.col("n")).alias(f"own_{c}") for c in LABELS)))
+    terms = materialize(own.groupBy("field", "term").agg(*(F.sum(f"own_{c}").alias(f"all_{c}") for c in LABELS)))
+    rest = own.join(terms, ["field", "term"]).select("artist_name", "field", "term", *((F.col(f"all_{c}") - F.col(f"own_{c}")).alias(f"n_{c}") for c in LABELS))
+    evidence = features.explode_terms(rows, keep=("row_id", "artist_name")).join(rest, ["artist_name", "field", "term"])
+    sums = evidence.groupBy("row_id").agg(F.sum("n").alias("length"), *(F.sum(F.col("n") * F.ln(F.col(f"n_{c}") + 1)).alias(f"sum_{c}") for c in LABELS))
+
+    left = lambda name, c: F.lit(total[f"{name}_{c}"]) - F.col(f"{name}_{c}")
+    vocabulary = terms.count()
+    size = lambda c: F.coalesce("length", F.lit(0)) * F.ln(F.greatest(left("tokens", c) + vocabulary, F.lit(1)))
+    score = lambda c: F.when(left("rows", c) > 0, F.ln(left("rows", c)) + F.coalesce(f"sum_{c}", F.lit(0.0)) - size(c))
+    scored = rows.drop("terms").join(artists, "artist_name").join(sums, "row_id", "left").withColumns({f"score_{c}": score(c) for c in LABELS})
+    zero, one = (F.round(f"score_{c}", SCORE_DECIMALS) for c in LABELS)
+    predicted = F.when(one.isNull(), F.when(zero.isNotNull(), 0)).when(zero.isNull() | (one > zero), 1).otherwise(0)
+    lead = F.abs(F.col("score_1") - F.col("score_0"))
+    release = ["language", "artist_name", "release_name"]
+    judged = materialize(scored.select("row_id", *release, lead.alias("lead"), F.coalesce(predicted != F.col("label"), F.lit(False)).alias("suspect")))
+    releases = judged.groupBy(*release).agg(F.count(F.lit(1)).alias("release_rows"), F.count_if("suspect").alias("release_suspects")).filter("release_suspects > 0")
+    return judged.filter("suspect").join(releases, release).select("row_id", "language", "lead", "release_rows", "release_suspects")
