@@ -77,8 +77,10 @@ def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
     held = read_if_exists(spark, f"{path}/_buckets", "bucket int, version string")
     if held is None:
         return None
-    newest = held.groupBy("bucket").agg(F.max("version").alias("version"))
-    return spark.read.parquet(f"{path}/rows").join(newest, ["bucket", "version"], "left_semi").drop("version")
+    # One row per bucket, so the list of folders to read doesn't grow with the table or its history.
+    newest = held.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    folders = [f"{path}/rows/version={r['version']}/bucket={r['bucket']}" for r in newest]
+    return spark.read.option("basePath", f"{path}/rows").parquet(*folders).drop("version")
 
 
 def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
