@@ -35,7 +35,8 @@ PROSE_RULES = (
     Rule("capitals", "n_capitals", "word_chars", None, 0.3),
 )
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of these languages.  Texts that say they are in another one aren't judged by them.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "on", "be", "at", "by", "this",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "en", "que", "qui", "pour", "dans", "par", "sur",
@@ -67,7 +68,8 @@ def measure(docs: DataFrame, text: str = "text", stop_words: tuple[str, ...] = S
     """One row per document: ``row`` with all given columns, and the measures the rules compare.
 
     A null text counts as empty.  Three-word windows are told apart by a
-    64-bit hash within their own document.
+    64-bit hash within their own document.  ``n_stop_words`` is null, and so
+    breaks no rule, where column ``lang`` names a language without stop words.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -76,6 +78,7 @@ def measure(docs: DataFrame, text: str = "text", stop_words: tuple[str, ...] = S
     window = lambda i: F.struct(F.xxhash64(at(i), at(i + 1), at(i + 2)).alias("h"), i.alias("at"))
     n = F.size("words")
     line_chars = F.length(F.array_join("lines", ""))
+    known = F.coalesce(F.col("row.lang").isin(*STOP_WORD_LANGUAGES), F.lit(True)) if "lang" in docs.columns else F.lit(True)
     windows = F.when(n >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), window)))
     ordered = split.withColumn("windows", windows)
     near = lambda i: F.get("windows", i)["h"]
@@ -90,7 +93,7 @@ def measure(docs: DataFrame, text: str = "text", stop_words: tuple[str, ...] = S
         "line_chars": line_chars,
         "dup_line_chars": line_chars - F.length(F.array_join(F.array_distinct("lines"), "")),
         "n_capitals": F.regexp_count("body", F.lit(r"\p{Lu}")),
-        "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words))),
+        "n_stop_words": F.when(known, F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words)))),
     }
     return found.select("row", *(c.cast("long").alias(k) for k, c in counts.items()))
 
