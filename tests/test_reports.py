@@ -57,7 +57,7 @@ def test_neighbour_quality(spark):
 def test_approximate_neighbours_are_near(spark, sf001):
     r = jobs.knn_neighbor_quality(spark, sf001).first()
     assert r["exact_dist2"] <= r["approx_dist2"] <= 1.25 * r["exact_dist2"]
-    assert r["identical_share"] <= r["recall"]
+    assert r["identical_share"] <= r["recall"] and r["recall"] >= 0.9
 
 
 def test_corpus_reports(spark, sf001):
