@@ -70,7 +70,7 @@ def test_repeated_lines_count_by_their_text(spark):
 
 def test_prose_in_a_language_without_stop_words(spark):
     """Made-up Polish prose stays when it says so; without stop words, a text that claims to be English goes."""
-    text = " ".join(f"kot numer{i} śpi spokojnie pod stołem" for i in range(20))
+    text = " ".join(f"kot{i} śpi{i} pod stołem{i}" for i in range(20))
     rows = spark.createDataFrame([(1, text, "pl"), (2, text, "en"), (3, text, None)], "doc_id int, text string, lang string")
     assert [r["doc_id"] for r in quality.keep_good(rows).collect()] == [1]
 
