@@ -61,6 +61,16 @@ def models(cleaned, submissions, verdicts):
     return cleaned, cleaned + learned, [i for i, part in split.items() if part == "test"]
 
 
+def test_predictions_and_mismatches(spark, sf001, submissions, current, cleaned):
+    predicted = predict(cleaned, {i: as_scored(r) for i, r in submissions.items()})
+    got = {r["submission_id"]: (r["predicted_language"], r["score_margin"]) for r in jobs.score_new_rows(spark, sf001).collect()}
+    assert got == {i: (language, pytest.approx(one - zero, abs=1e-6)) for i, (language, zero, one) in predicted.items()}
+    names = {r["alias"]: r["language"] for r in read_table(spark, sf001, "language_aliases").collect()}
+    declared = {i: names.get((r["declared_language"] or "").strip().lower()) for i, r in current.items()}
+    disputed = {r["submission_id"]: r["declared"] for r in jobs.language_mismatches(spark, sf001).collect()}
+    assert disputed == {i: d for i, d in declared.items() if d != predicted[i][0]}
+
+
 def test_retraining(spark, sf001, submissions, verdicts, models):
     before = jobs.saved_model(spark, sf001).terms.inputFiles()
     got = {r["model"]: tuple(r)[1:] for r in jobs.retrain_from_reviews(spark, sf001).collect()}
