@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import brute
-from tracklang.operators import metrics, neighbors
+from tracklang.operators import bayes, features, metrics, neighbors
 from tracklang.plans import jobs, scoring
 from tracklang.settings import MISSING_TOKENS
 from tracklang.sources.tables import read_corpus
@@ -80,3 +80,13 @@ def test_approximate_neighbours_in_a_crowded_group(spark):
     table = spark.createDataFrame(rows, "row_id bigint, label bigint, split string, terms array<struct<field: string, term: string, n: bigint>>, norm2 bigint")
     got = neighbors.approx_knn_join(table, k=1).collect()
     assert {r["row_id"]: (r["neighbor_id"], r["dist2"]) for r in got} == {1000 + i: (i, 0) for i in range(600)}
+
+
+def test_training_counts_words_once(spark, capsys):
+    """The class statistics come from the stored vocabulary, not from the rows' words again."""
+    texts = spark.createDataFrame([(1, 1, "train", "la vida"), (2, 0, "train", "dil se dil")], "row_id long, label long, split string, song_name string")
+    rows = features.with_terms(texts, ("song_name",))
+    model = bayes.fit(features.explode_terms(rows, keep=("row_id", "label", "split")), rows)
+    model.stats.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    assert model.stats.first().asDict() == {"vocab_size": 4, "n_rows_0": 1, "n_rows_1": 1, "n_tokens_0": 3, "n_tokens_1": 2}

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklang.session import shared_dir
 from tracklang.settings import SCORE_DECIMALS
 
 LABELS = (0, 1)
@@ -67,6 +68,9 @@ def fit(counts: DataFrame, rows: DataFrame, vocabulary: str = "all") -> NaiveBay
     terms = source.groupBy("field", "term").agg(
         *[F.sum(F.when(train & (F.col("label") == c), F.col("n")).otherwise(0)).cast("bigint").alias(f"n_{c}") for c in LABELS]
     )
+    # Stored, as the statistics and every use of the model read the vocabulary; else each would count all rows' words again.
+    shared_dir(terms.sparkSession)
+    terms = terms.checkpoint()
     # One aggregation over the union gives all class statistics without a join.
     term_side = terms.select(
         F.lit(1).cast("bigint").alias("v"),
