@@ -62,6 +62,19 @@ def test_term_counts_inside_the_row(spark):
     assert sorted((r["term"], r["n"]) for r in got) == [("la", 3), ("vida", 1)]
 
 
+def test_terms_are_extracted_once_for_each_value(spark, capsys):
+    """Extracting them again for every term takes time with the square of a title's length."""
+    text = spark.createDataFrame([("la la vida",)], "text string")
+    text.select(T.term_counts(T.tokens(F.col("text"))).alias("out")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
+def test_repeats_are_reduced_in_one_pass(spark, capsys):
+    text = spark.createDataFrame([("aaaa  !!",)], "text string")
+    text.select(T.reduce_repeats(F.col("text")).alias("out")).explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
+
+
 def test_devanagari_comes_out_ascii(spark):
     got = _one(spark, T.fold_to_ascii(F.lit("दिल से हिन्दी")))
     assert got.isascii() and got.split() == ["dil", "se", "hindii"]

@@ -22,20 +22,29 @@ WHITESPACE_CLASS = (
 )
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 
-# A run of one repeated ASCII letter (case-sensitive).
-LETTER_RUN = r"([A-Za-z])\1+"
+# A run of white space that isn't one space already.  Most characters fail the first test.
+LONG_WHITESPACE = r"(?![!-~])(?: {2}| ?(?! )" + WHITESPACE_CLASS + ")" + WHITESPACE_CLASS + "*"
+
+# A run of three or more of one ASCII letter (case-sensitive).
+LETTER_RUN = r"([A-Za-z])\1{2,}"
 
 # A run of one repeated mark from this list: . , / # ! $ % ^ & * ? ; : { } = _ ` ~ ( ) + -
 PUNCT_RUN = r"([.,/#!$%^&*?;:{}=_`~()+\-])\1+"
 
+# All three kinds of runs at once: what stays of a run is its first or its third group.
+ANY_RUN = r"(([A-Za-z])\2)\2+|([ .,/#!$%^&*?;:{}=_`~()+\-])\3+"
+
 # A run of two or more spaces.
 SPACE_RUN = " {2,}"
 
 # Characters deleted by strip_symbols: these marks and the ten digits.
 SYMBOLS = ".,;/0123456789!?¿%@|~'#+:()-"
 
+# The same as a pattern, which copies only values that hold one of them.
+SYMBOL = "[" + "".join(rf"\{c}" if not c.isalnum() else c for c in SYMBOLS) + "]"
+
 # A word token: two or more letters, digits or underscores.
-TOKEN = r"[\p{L}\p{N}_]{2,}"
+TOKEN = r"[a-z0-9_\p{L}\p{N}]{2,}"
 
 # Any character outside ASCII.
 NON_ASCII = r"[^\x00-\x7F]"
@@ -46,38 +55,25 @@ VOLUME_SUFFIXES = ("vol ", "vol")
 
 def collapse_whitespace(c: Column) -> Column:
     """Replace each run of white space with one space; nothing is trimmed."""
-    return F.regexp_replace(c, WHITESPACE_RUN, " ")
-
-
-def contains_any(c: Column, chars: str) -> Column:
-    """True when the value holds any of ``chars`` (a ``translate`` deletion changes its length).
-
-    Cheaper than a regex class of many single characters, which Java tests
-    as a long chain of alternatives.
-    """
-    return F.length(F.translate(c, chars, "")) < F.length(c)
+    return F.regexp_replace(c, LONG_WHITESPACE, " ")
 
 
 def fold_to_ascii(c: Column) -> Column:
     """Transliterate Latin (and Devanagari) text to ASCII; ASCII input is returned as is.
 
-    Values holding a character that folds to several letters ("ß" -> "ss")
-    are rewritten character by character through a map literal; one
-    ``translate`` then maps every other folded character to its letter or
-    deletes it.  Letters without a spelling, such as Chinese ones, become "x",
-    so that a title never vanishes, also where Java doesn't know the letter yet; other characters outside ASCII are removed.  ASCII values
-    skip all of it through an ``rlike`` guard.  The expression stays small,
-    so the stage keeps whole-stage code generation.
+    One ``translate`` maps each character to its letter or deletes it, which
+    is all that most values need.  What is left outside ASCII folds to several
+    letters ("ß" -> "ss") through a map literal.  Letters without a spelling,
+    such as Chinese ones, become "x", so that a title never vanishes, also
+    where Java doesn't know the letter yet; other characters are removed.
     """
     sources, targets, expansions = split_table()
     table = F.create_map(*[F.lit(x) for pair in expansions for x in pair])
-    chars = F.split(c, "")
-    expanded = F.array_join(F.transform(chars, lambda ch: F.coalesce(F.element_at(table, ch), ch)), "")
-    every = "".join(ch for ch, _ in expansions)
-    out = F.when(contains_any(c, every), expanded).otherwise(c)
-    out = F.regexp_replace(F.translate(out, sources, targets), r"[\p{L}\p{Cn}&&[^\x00-\x7F]]", "x")
-    out = F.regexp_replace(out, NON_ASCII, "")
-    return F.when(c.rlike(NON_ASCII), out).otherwise(c)
+    single = F.translate(c, sources, targets)
+    expanded = F.array_join(F.transform(F.split(single, ""), lambda ch: F.coalesce(F.element_at(table, ch), ch)), "")
+    rest = F.regexp_replace(F.regexp_replace(expanded, r"[\p{L}\p{Cn}&&[^\x00-\x7F]]", "x"), NON_ASCII, "")
+    is_ascii = lambda x: F.octet_length(x) == F.length(x)
+    return F.when(is_ascii(c), c).when(is_ascii(single), single).otherwise(rest)
 
 
 def lowercase(c: Column) -> Column:
@@ -101,13 +97,13 @@ def squeeze_spaces(c: Column) -> Column:
 
 
 def reduce_repeats(c: Column) -> Column:
-    """Letter runs to two, mark runs to one, space runs to one, in that order."""
-    return squeeze_spaces(squeeze_punctuation(squeeze_letters(c)))
+    """Letter runs to two, mark runs to one, space runs to one; no run touches another kind."""
+    return F.regexp_replace(c, ANY_RUN, "$1$3")
 
 
 def strip_symbols(c: Column) -> Column:
     """Delete digits and the listed marks."""
-    return F.translate(c, SYMBOLS, "")
+    return F.regexp_replace(c, SYMBOL, "")
 
 
 def normalize_text(c: Column) -> Column:
@@ -130,15 +126,18 @@ def tokens(c: Column) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(TOKEN), 0)
 
 
-def term_counts(token_array: Column) -> Column:
-    """Per-row term counts as ``array<struct<term, n>>`` computed inside the row (no shuffle)."""
-    return F.transform(
-        F.array_distinct(token_array),
-        lambda t: F.struct(
-            t.alias("term"),
-            F.size(F.filter(token_array, lambda x: x == t)).cast("bigint").alias("n"),
-        ),
-    )
+def term_counts(token_array: Column, *before: Column) -> Column:
+    """Per-row term counts as ``array<struct<*before, term, n>>`` computed inside the row (no shuffle).
+
+    The tokens are extracted once and bound to a name, as a lambda would
+    otherwise extract them again for every term.
+    """
+
+    def count(words: Column) -> Column:
+        times = lambda t: F.size(words) - F.size(F.array_remove(words, t))
+        return F.transform(F.array_distinct(words), lambda t: F.struct(*before, t.alias("term"), times(t).cast("bigint").alias("n")))
+
+    return F.get(F.transform(F.array(token_array), count), F.lit(0))
 
 
 def trim_whitespace(c: Column) -> Column:

@@ -25,8 +25,8 @@ def tokenize(df: DataFrame, fields=TEXT_FIELDS, key: str = "row_id") -> DataFram
 
 
 def _field_terms(field: str):
-    counts = F.coalesce(T.term_counts(T.tokens(F.col(field))), F.array().cast("array<struct<term:string,n:bigint>>"))
-    return F.transform(counts, lambda s: F.struct(F.lit(field).alias("field"), s["term"].alias("term"), s["n"].alias("n")))
+    counts = T.term_counts(T.tokens(F.col(field)), F.lit(field).alias("field"))
+    return F.coalesce(counts, F.array().cast("array<struct<field:string,term:string,n:bigint>>"))
 
 
 def with_terms(df: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
